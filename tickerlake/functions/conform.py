@@ -18,8 +18,12 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def iso_date(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd`` exactly (no trimming, no other layout); anything else is NULL."""
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """Parse ``yyyy-MM-dd`` exactly (no trimming, no other layout); anything else is NULL.
+
+    The pattern fixes the layout, so the plain string-to-date cast (which still rejects impossible dates
+    such as 2023-02-30) gives the same result as a formatted parse at a fraction of its cost.
+    """
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast(T.DateType()))
 
 
 def missing(value: Column) -> Column:

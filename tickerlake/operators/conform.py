@@ -35,18 +35,46 @@ def load_time(text: str = DEFAULT_LOAD_TIME) -> Column:
     return F.to_timestamp_ntz(F.lit(text))
 
 
+def typed_columns(ingested_at: Column) -> list[Column]:
+    """The raw table's typed columns computed from a landed row's vendor columns."""
+    return [
+        cf.iso_date(F.col("bar_date")).alias("trade_date"),
+        cf.to_price(F.col("open")).alias("open_cents"),
+        cf.to_price(F.col("high")).alias("high_cents"),
+        cf.to_price(F.col("low")).alias("low_cents"),
+        cf.to_price(F.col("close")).alias("close_cents"),
+        cf.to_volume(F.col("volume")).alias("volume_n"),
+        cf.to_action(F.col("dividends")).alias("dividends_n"),
+        cf.to_action(F.col("stock_splits")).alias("stock_splits_n"),
+        ingested_at.alias("ingested_at"),
+    ]
+
+
+def with_typed(rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Landed rows with their typed values alongside the original ones.
+
+    The conversions are computed once in this projection; the contract rules below only test the
+    resulting columns, so no conversion is evaluated twice.
+    """
+    return rows.select("*", *typed_columns(ingested_at if ingested_at is not None else load_time()))
+
+
 def rule_checks(known_file: Column | None = None) -> dict[str, Column]:
-    """One boolean per contract rule over a landed row's original columns."""
-    prices = ["open", "high", "low", "close"]
+    """One boolean per contract rule over a row of ``with_typed``."""
+    prices = [("open", "open_cents"), ("high", "high_cents"), ("low", "low_cents"), ("close", "close_cents")]
+
+    def overflowed(raw: str, typed: str) -> Column:
+        return cf.present(F.col(raw)) & F.col(typed).isNull()
+
     checks = {
         "null_ticker": F.col("ticker").isNull(),
         "ticker_too_long": F.length("ticker") > schemas.MAX_TICKER_LENGTH,
-        "bad_date": cf.iso_date(F.col("bar_date")).isNull(),
-        "null_price": _any(cf.missing(F.col(p)) for p in prices),
+        "bad_date": F.col("trade_date").isNull(),
+        "null_price": _any(cf.missing(F.col(raw)) for raw, _ in prices),
         "null_volume": cf.missing(F.col("volume")),
-        "price_overflow": _any(cf.price_overflow(F.col(p)) for p in prices),
-        "volume_overflow": cf.volume_overflow(F.col("volume")),
-        "action_overflow": cf.action_overflow(F.col("dividends")) | cf.action_overflow(F.col("stock_splits")),
+        "price_overflow": _any(overflowed(raw, typed) for raw, typed in prices),
+        "volume_overflow": overflowed("volume", "volume_n"),
+        "action_overflow": overflowed("dividends", "dividends_n") | overflowed("stock_splits", "stock_splits_n"),
     }
     checks = {k: F.coalesce(v, F.lit(False)) for k, v in checks.items()}
     if known_file is not None:
@@ -68,37 +96,44 @@ def first_broken_rule(checks: dict[str, Column]) -> Column:
     return reason
 
 
-def conform_bars(landed_bars: DataFrame, catalog: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """Type every landed row for the raw price table, repeats kept.
+def check_bars(landed_bars: DataFrame, catalog: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Landed rows with their original columns, typed columns, snapshot key and first broken rule.
 
     ``catalog`` is ``sources.landing.file_catalog``; its ``snap_key`` (and ``file_order`` when present) is
-    attached to each row.  Adds ``reason`` (first broken rule, NULL when none) and ``valid``.
+    attached to each row.  ``conform_bars`` and ``quarantined`` are projections of this one pass.
     """
-    ingested_at = ingested_at if ingested_at is not None else load_time()
     cat_cols = ["file_id", "snap_key"] + (["file_order"] if "file_order" in catalog.columns else [])
     rows = landed_bars.join(catalog.select(*cat_cols).withColumn("_known", F.lit(True)), "file_id", "left")
-    checks = rule_checks(F.col("_known").isNotNull())
-    reason = first_broken_rule(checks)
-    typed = [
-        F.col("ticker"),
-        cf.iso_date(F.col("bar_date")).alias("trade_date"),
-        cf.to_price(F.col("open")).alias("open_cents"),
-        cf.to_price(F.col("high")).alias("high_cents"),
-        cf.to_price(F.col("low")).alias("low_cents"),
-        cf.to_price(F.col("close")).alias("close_cents"),
-        cf.to_volume(F.col("volume")).alias("volume"),
-        cf.to_action(F.col("dividends")).alias("dividends"),
-        cf.to_action(F.col("stock_splits")).alias("stock_splits"),
-        ingested_at.alias("ingested_at"),
-    ]
-    extra = [F.col("file_order")] if "file_order" in cat_cols else []
+    typed = with_typed(rows, ingested_at)
+    return typed.withColumn("reason", first_broken_rule(rule_checks(F.col("_known").isNotNull())))
+
+
+def conform_bars(landed_bars: DataFrame, catalog: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Type every landed row for the raw price table, repeats kept.
+
+    Adds ``reason`` (first broken rule, NULL when none) and ``valid``.
+    """
+    return conformed_from_checked(check_bars(landed_bars, catalog, ingested_at))
+
+
+def conformed_from_checked(rows: DataFrame) -> DataFrame:
+    extra = [F.col("file_order")] if "file_order" in rows.columns else []
     return rows.select(
         "file_id",
         *extra,
         "snap_key",
-        *typed,
-        reason.alias("reason"),
-        reason.isNull().alias("valid"),
+        "ticker",
+        "trade_date",
+        "open_cents",
+        "high_cents",
+        "low_cents",
+        "close_cents",
+        F.col("volume_n").alias("volume"),
+        F.col("dividends_n").alias("dividends"),
+        F.col("stock_splits_n").alias("stock_splits"),
+        "ingested_at",
+        "reason",
+        F.col("reason").isNull().alias("valid"),
     )
 
 
@@ -109,9 +144,11 @@ def conformed_output(conformed: DataFrame) -> DataFrame:
 
 def quarantined(landed_bars: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every landed row the raw table cannot take, original values untouched, with the first rule it breaks."""
-    rows = landed_bars.join(catalog.select("file_id").withColumn("_known", F.lit(True)), "file_id", "left")
-    reason = first_broken_rule(rule_checks(F.col("_known").isNotNull()))
-    return rows.select(*schemas.LANDED_BAR_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return quarantined_from_checked(check_bars(landed_bars, catalog.select("file_id", "snap_key")))
+
+
+def quarantined_from_checked(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNotNull()).select(*schemas.LANDED_BAR_COLUMNS, "reason")
 
 
 def violation_counts(landed_bars: DataFrame) -> DataFrame:
@@ -121,7 +158,7 @@ def violation_counts(landed_bars: DataFrame) -> DataFrame:
     carries one row per file instead of one per violation.
     """
     checks = rule_checks()
-    per_file = landed_bars.groupBy("file_id").agg(
+    per_file = with_typed(landed_bars).groupBy("file_id").agg(
         *[F.count_if(cond).alias(rule) for rule, cond in checks.items()]
     )
     rules = list(checks)

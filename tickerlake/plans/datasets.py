@@ -37,7 +37,7 @@ class Inputs:
 
     @cached_property
     def landed_bars(self) -> DataFrame:
-        return self.table("landed_bars")
+        return landing.spread(self.table("landed_bars"))
 
     @cached_property
     def stored_bars(self) -> DataFrame:

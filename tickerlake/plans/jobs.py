@@ -161,8 +161,8 @@ def merge_landed_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = _inputs(spark, tables_dir)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "merge"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
-    originals = conform.quarantined(inputs.landed_bars, inputs.catalog)
-    refresh.load_raw(warehouse, inputs.conformed(), originals, "merge", strict=False)
+    checked = conform.check_bars(inputs.landed_bars, inputs.catalog, inputs.ingested_at)
+    refresh.load_raw(warehouse, checked, "merge", strict=False)
     return warehouse.raw.read()
 
 
@@ -182,8 +182,7 @@ def load_raw_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = _inputs(spark, tables_dir)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "load-raw"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
-    conformed, originals = refresh.newest_conformed(inputs)
-    refresh.load_raw(warehouse, conformed, originals, "load", strict=False)
+    refresh.load_raw(warehouse, refresh.newest_checked(inputs), "load", strict=False)
     return warehouse.raw.read()
 
 

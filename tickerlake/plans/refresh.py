@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,22 +59,27 @@ def raw_checks() -> dict:
     )
 
 
-def load_raw(warehouse: Warehouse, conformed: DataFrame, landed_rows: DataFrame, run_id: str, strict: bool) -> LoadResult:
-    """Load conformed landed rows into the raw table, first write wins.
+def load_raw(warehouse: Warehouse, checked: DataFrame, run_id: str, strict: bool) -> LoadResult:
+    """Load checked landed rows (``operators.conform.check_bars``) into the raw table, first write wins.
 
     In strict mode one invalid row rejects the whole batch and nothing is written.  Otherwise invalid rows
-    go to the quarantine table (with their original values and first broken rule) and the rest load.
+    go to the quarantine table (with their original values and first broken rule) and the rest load.  The
+    batch is conformed once and kept (memory, then disk) for the few passes of the load.
     """
-    if strict:
-        invalid = conformed.agg(F.count_if(~F.col("valid")).alias("n")).first()["n"]
-        if invalid:
-            raise loading.BatchRejected(f"raw_daily_prices: {invalid} invalid rows, nothing written")
-    else:
-        warehouse.quarantine.write_load(landed_rows, run_id)
-    valid = conformed.where("valid").select(*schemas.RAW_COLUMNS, "snap_key")
-    return loading.insert_if_absent(
-        warehouse.raw, valid, list(schemas.RAW_KEY), [F.col(c) for c in RAW_ORDER], run_id, "raw_daily_prices"
-    )
+    batch = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if strict:
+            invalid = batch.agg(F.count_if(F.col("reason").isNotNull()).alias("n")).first()["n"]
+            if invalid:
+                raise loading.BatchRejected(f"raw_daily_prices: {invalid} invalid rows, nothing written")
+        else:
+            warehouse.quarantine.write_load(conform.quarantined_from_checked(batch), run_id)
+        valid = conform.conformed_from_checked(batch).where("valid").select(*schemas.RAW_COLUMNS, "snap_key")
+        return loading.insert_if_absent(
+            warehouse.raw, valid, list(schemas.RAW_KEY), [F.col(c) for c in RAW_ORDER], run_id, "raw_daily_prices"
+        )
+    finally:
+        batch.unpersist()
 
 
 def company_checks() -> dict:
@@ -108,19 +114,16 @@ def load_sectors(warehouse: Warehouse, run_id: str) -> LoadResult:
     )
 
 
-def newest_conformed(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """Conformed rows and original rows (for quarantine) of each watch list's newest file."""
+def newest_checked(inputs: Inputs) -> DataFrame:
+    """Checked landed rows of each watch list's newest file."""
     newest = landing.newest_files(inputs.landed_files).select("file_id")
-    conformed = inputs.conformed().join(newest, "file_id", "left_semi")
-    originals = conform.quarantined(inputs.landed_bars.join(newest, "file_id", "left_semi"), inputs.catalog)
-    return conformed, originals
+    return conform.check_bars(inputs.landed_bars.join(newest, "file_id", "left_semi"), inputs.catalog, inputs.ingested_at)
 
 
 def incremental_refresh(inputs: Inputs, warehouse: Warehouse, run_id: str = "refresh") -> list[LoadResult]:
     """One refresh over each watch list's newest file: load raw (quarantine mode), load clean rows, then
     roll the stored company rows up by sector."""
-    conformed, originals = newest_conformed(inputs)
-    raw = load_raw(warehouse, conformed, originals, run_id, strict=False)
+    raw = load_raw(warehouse, newest_checked(inputs), run_id, strict=False)
     company = load_company(warehouse, inputs.clean_files(newest_only=True), run_id)
     sector = load_sectors(warehouse, run_id)
     return [raw, company, sector]
