@@ -91,3 +91,13 @@ def test_merge_is_idempotent_on_its_own_output(spark, data_root):
     assert merged.count() == merged.select("ticker", "trade_date").distinct().count()
     stored = Inputs(spark, tables).stored_bars
     assert stored.exceptAll(merged).count() == 0
+
+
+def test_daily_run_reports_every_step(spark, data_root):
+    summary = {(r.step, r.name): (r.rows_offered, r.rows_written) for r in jobs.daily_run(spark, f"{data_root}/sf0.001").collect()}
+    assert summary[("reshape", "raw_snapshots")][1] > 0
+    for table in ("raw_daily_prices", "company_daily", "sector_daily"):
+        offered, written = summary[("load", table)]
+        assert 0 < written <= offered
+    reports_run = {name for step, name in summary if step == "report"}
+    assert reports_run == {"sector_performance", "top_bottom_movers", "volume_leaders", "sector_volatility", "company_trend"}

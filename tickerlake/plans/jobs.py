@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import audits, conform, dimension, indicators, revisions, sectors
-from tickerlake.plans import refresh, replay, reports
+from tickerlake.plans import daily, refresh, replay, reports
 from tickerlake.plans.datasets import Inputs
 from tickerlake.session import new_output_dir
 from tickerlake.sources import landing, snapshots, wide
@@ -315,3 +315,12 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str, days: int = 30
     q = F.percentile_approx(F.col("daily_return_pct").cast("double"), [0.01, 0.05, 0.5, 0.95, 0.99], 10000)
     per = rows.groupBy("sector").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
     return per.select("sector", "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["p01", "p05", "p50", "p95", "p99"])])
+
+
+# ---------------------------------------------------------------- the daily run
+
+
+def daily_run(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TREND_TICKER) -> DataFrame:
+    """Reshape downloads, refresh the warehouse from the newest snapshots, answer the five reports; returns
+    what each step read and wrote."""
+    return daily.run(_inputs(spark, tables_dir), new_output_dir(spark, "daily"), ticker)
