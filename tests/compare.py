@@ -49,3 +49,8 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark={sum(a.values())} duckdb={sum(b.values())}\nonly spark: {only_a}\nonly duckdb: {only_b}"
+
+
+def d(x) -> decimal.Decimal | None:
+    """A decimal from a literal, for building expected rows."""
+    return None if x is None else decimal.Decimal(str(x))

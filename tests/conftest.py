@@ -3,7 +3,6 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -37,7 +36,3 @@ def data_root() -> str:
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tickerlake-test-")
-
-
-def d(x) -> Decimal | None:
-    return None if x is None else Decimal(str(x))

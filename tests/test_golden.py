@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import d
+from compare import d
 
 from tickerlake import schemas
 from tickerlake.operators import indicators, sectors
@@ -63,7 +63,7 @@ def test_company_days(company_daily):
         ("BBB", DAY3, d("22.05"), d("5.0000"), d("21.02"), d("21.02")),
         ("CCC", DAY3, d("5.00"), None, d("5.00"), d("5.00")),
     ]
-    assert company_daily.schema == schemas.COMPANY_SCHEMA or company_daily.columns == list(schemas.COMPANY_COLUMNS)
+    assert company_daily.columns == list(schemas.COMPANY_COLUMNS)
 
 
 def test_sector_days(company_daily):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import d
+from compare import d
 from pyspark.sql import functions as F
 
 from tickerlake import schemas

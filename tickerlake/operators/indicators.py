@@ -31,11 +31,16 @@ def return_pct(close: Column, previous: Column) -> Column:
 
 
 def moving_average_rands(close_cents: Column, window: Window, rows: int) -> Column:
-    """Mean close in rands over this row and up to ``rows - 1`` previous rows, rounded once to 2 places."""
+    """Mean close in rands over this row and up to ``rows - 1`` previous rows, rounded once to 2 places.
+
+    The frame sums whole units of 0.01 cent as ``bigint`` (exact for ``decimal(12,2)`` cents), which keeps
+    the sliding sum on primitive longs instead of arbitrary-precision decimals.
+    """
     frame = window.rowsBetween(-(rows - 1), 0)
-    total = F.sum(close_cents).over(frame)
-    count = F.count(close_cents).over(frame)
-    return round_div(total, count * F.lit(100), 2, schemas.PRICE)
+    units = (close_cents * F.lit(100)).cast(T.LongType())
+    total = F.sum(units).over(frame)
+    count = F.count(units).over(frame)
+    return round_div(total, count * F.lit(10000), 2, schemas.PRICE)
 
 
 def daily_returns(raw: DataFrame) -> DataFrame:

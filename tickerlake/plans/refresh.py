@@ -99,18 +99,17 @@ def load_company(warehouse: Warehouse, clean_rows: DataFrame, run_id: str) -> Lo
     """Load clean snapshot rows into company_daily: validate the whole batch, then keep the row from the
     earliest file per key and insert keys not yet stored."""
     batch = clean_rows.select(*schemas.COMPANY_COLUMNS, "snap_key")
-    loading.require_valid(batch, company_checks(), "company_daily")
     return loading.insert_if_absent(
-        warehouse.company, batch, list(schemas.COMPANY_KEY), [F.col("snap_key")], run_id, "company_daily"
+        warehouse.company, batch, list(schemas.COMPANY_KEY), [F.col("snap_key")], run_id, "company_daily", company_checks()
     )
 
 
 def load_sectors(warehouse: Warehouse, run_id: str) -> LoadResult:
     """Roll the stored company_daily rows up by sector and day and insert the sector-days not yet stored."""
     batch = sectors.sector_days(warehouse.company.read())
-    loading.require_valid(batch, loading.contract_checks(schemas.SECTOR_SCHEMA, schemas.SECTOR_REQUIRED, {}), "sector_daily")
+    checks = loading.contract_checks(schemas.SECTOR_SCHEMA, schemas.SECTOR_REQUIRED, {})
     return loading.insert_if_absent(
-        warehouse.sector, batch, list(schemas.SECTOR_KEY), [F.lit(0)], run_id, "sector_daily"
+        warehouse.sector, batch, list(schemas.SECTOR_KEY), [F.lit(0)], run_id, "sector_daily", checks
     )
 
 
