@@ -46,6 +46,9 @@ CASES = {
     "sector_volatility": (jobs.sector_volatility, sql.SECTOR_VOLATILITY_SQL),
     "sector_volatility_history": (jobs.sector_volatility_history, sql.SECTOR_VOLATILITY_HISTORY_SQL),
     "company_trend": (jobs.company_trend, sql.COMPANY_TREND_SQL),
+    "universe_lookback": (jobs.universe_lookback, sql.UNIVERSE_LOOKBACK_SQL),
+    "refresh_drift": (jobs.refresh_drift, sql.REFRESH_DRIFT_SQL),
+    "stale_sector_days": (jobs.stale_sector_days, sql.STALE_SECTOR_DAYS_SQL),
 }
 
 

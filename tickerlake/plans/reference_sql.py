@@ -495,3 +495,76 @@ newest AS (
 SELECT * EXCLUDE (file_id, file_order, rn) FROM (
   SELECT c.*, f.file_order, row_number() OVER (PARTITION BY c.ticker, c.trade_date ORDER BY f.file_order) AS rn
   FROM clean c JOIN files f USING (file_id) WHERE c.file_id IN (SELECT file_id FROM newest)) WHERE rn = 1"""
+
+UNIVERSE_LOOKBACK_SQL = f"""WITH {_FILES},
+{_CONFORMED},
+rows AS (
+  SELECT file_id, file_order, ticker, trade_date, open_cents, high_cents, low_cents, close_cents,
+    volume_n AS volume, dividends_n AS dividends, stock_splits_n AS stock_splits, ingested_at, reason IS NULL AS valid
+  FROM checked),
+anchor AS (SELECT max(trade_date) AS a FROM rows WHERE valid)
+SELECT r.* FROM rows r, anchor
+WHERE r.trade_date BETWEEN CAST(a - INTERVAL 3 MONTH AS DATE) AND a
+  AND r.ticker IN (SELECT ticker FROM listings)"""
+
+REFRESH_DRIFT_SQL = f"""WITH {_FILES},
+{_CONFORMED},
+first_write AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+      ORDER BY file_order, close_cents, volume, open_cents, high_cents, low_cents,
+               dividends NULLS FIRST, stock_splits NULLS FIRST) AS rn
+    FROM valid) WHERE rn = 1),
+{_DIM},
+typed AS (
+  SELECT file_id, ticker, trade_date, open_cents, high_cents, low_cents, close_cents, volume_n AS volume
+  FROM checked WHERE file_order IS NOT NULL),
+{_company('typed', 'clean', per='file_id')},
+{_company('first_write', 'rebuilt')},
+replayed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, f.file_order, row_number() OVER (PARTITION BY c.ticker, c.trade_date ORDER BY f.file_order) AS rn
+    FROM clean c JOIN files f USING (file_id)) WHERE rn = 1)
+SELECT coalesce(p.ticker, b.ticker) AS ticker, coalesce(p.trade_date, b.trade_date) AS trade_date,
+  CASE WHEN p.ticker IS NOT NULL AND b.ticker IS NOT NULL THEN 'both'
+       WHEN p.ticker IS NOT NULL THEN 'replay_only' ELSE 'rebuild_only' END AS side,
+  p.daily_return_pct AS replay_return, b.daily_return_pct AS rebuild_return,
+  p.ma_7_day AS replay_ma_7_day, b.ma_7_day AS rebuild_ma_7_day,
+  p.ma_30_day AS replay_ma_30_day, b.ma_30_day AS rebuild_ma_30_day
+FROM replayed p FULL OUTER JOIN rebuilt b ON p.ticker = b.ticker AND p.trade_date = b.trade_date
+WHERE p.ticker IS NULL OR b.ticker IS NULL
+   OR p.daily_return_pct IS DISTINCT FROM b.daily_return_pct
+   OR p.ma_7_day IS DISTINCT FROM b.ma_7_day OR p.ma_30_day IS DISTINCT FROM b.ma_30_day"""
+
+STALE_SECTOR_DAYS_SQL = f"""WITH {_FILES},
+{_CONFORMED},
+first_write AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
+      ORDER BY file_order, close_cents, volume, open_cents, high_cents, low_cents,
+               dividends NULLS FIRST, stock_splits NULLS FIRST) AS rn
+    FROM valid) WHERE rn = 1),
+{_DIM},
+typed AS (
+  SELECT file_id, ticker, trade_date, open_cents, high_cents, low_cents, close_cents, volume_n AS volume
+  FROM checked WHERE file_order IS NOT NULL),
+{_company('typed', 'clean', per='file_id')},
+{_company('first_write', 'rebuilt')},
+replayed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT c.*, f.file_order, row_number() OVER (PARTITION BY c.ticker, c.trade_date ORDER BY f.file_order) AS rn
+    FROM clean c JOIN files f USING (file_id)) WHERE rn = 1),
+firsts AS (SELECT *, min(file_order) OVER (PARTITION BY sector, trade_date) AS first_order FROM replayed),
+first_stored AS (SELECT * FROM firsts WHERE file_order = first_order),
+{_sector('first_stored', 'replay_sectors')},
+{_sector('rebuilt', 'rebuild_sectors')}
+SELECT coalesce(p.sector, b.sector) AS sector, coalesce(p.trade_date, b.trade_date) AS trade_date,
+  CASE WHEN p.sector IS NOT NULL AND b.sector IS NOT NULL THEN 'both'
+       WHEN p.sector IS NOT NULL THEN 'replay_only' ELSE 'rebuild_only' END AS side,
+  p.avg_daily_return_pct AS replay_avg_return, b.avg_daily_return_pct AS rebuild_avg_return,
+  p.total_volume AS replay_total_volume, b.total_volume AS rebuild_total_volume,
+  p.company_count AS replay_company_count, b.company_count AS rebuild_company_count
+FROM replay_sectors p FULL OUTER JOIN rebuild_sectors b ON p.sector = b.sector AND p.trade_date = b.trade_date
+WHERE p.sector IS NULL OR b.sector IS NULL
+   OR p.avg_daily_return_pct IS DISTINCT FROM b.avg_daily_return_pct
+   OR p.total_volume IS DISTINCT FROM b.total_volume OR p.company_count IS DISTINCT FROM b.company_count"""
