@@ -41,7 +41,10 @@ def test_jobs_run_without_python_evaluation(spark, data_root, job):
 
 def test_indicators_share_one_window(spark, data_root):
     plan = plan_of(Inputs(spark, f"{data_root}/sf0.001").company_daily)
-    assert len(re.findall(r"^\(\d+\) Window\b", plan, flags=re.M)) == 1
+    windows = [s for s in re.split(r"\n(?=\(\d+\) )", plan) if re.match(r"\(\d+\) Window\b", s)]
+    series = [s for s in windows if "trade_date" in s]
+    assert len(series) == 1
+    assert "lag(" in series[0] and "sum(" in series[0]
 
 
 def test_movers_limit_each_side_before_the_final_rank(spark, data_root):

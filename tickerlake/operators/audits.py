@@ -7,7 +7,7 @@ large task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import conform as cf
@@ -35,7 +35,7 @@ def missing_tickers(landed_bars: DataFrame, listings: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def _incomplete(prefix: str = "") -> F.Column:
+def _incomplete(prefix: str = "") -> Column:
     return (
         cf.missing(F.col(f"{prefix}open"))
         | cf.missing(F.col(f"{prefix}high"))

@@ -30,39 +30,41 @@ def return_pct(close: Column, previous: Column) -> Column:
     return checked_return(raw, "daily_return_pct")
 
 
-def moving_average_rands(close_cents: Column, window: Window, rows: int) -> Column:
-    """Mean close in rands over this row and up to ``rows - 1`` previous rows, rounded once to 2 places.
+def _frame_columns(close_cents: Column, window: Window) -> list[Column]:
+    """Window inputs of the indicators, each computed once: previous close and 7/30-row sums and counts.
 
-    The frame sums whole units of 0.01 cent as ``bigint`` (exact for ``decimal(12,2)`` cents), which keeps
-    the sliding sum on primitive longs instead of arbitrary-precision decimals.
+    Sums run over whole units of 0.01 cent as ``bigint`` (exact for ``decimal(12,2)`` cents), which keeps
+    the sliding sums on primitive longs instead of arbitrary-precision decimals.
     """
-    frame = window.rowsBetween(-(rows - 1), 0)
     units = (close_cents * F.lit(100)).cast(T.LongType())
-    total = F.sum(units).over(frame)
-    count = F.count(units).over(frame)
-    return round_div(total, count * F.lit(10000), 2, schemas.PRICE)
+    out = [F.lag(close_cents).over(window).alias("_prev_close")]
+    for rows in (7, 30):
+        frame = window.rowsBetween(-(rows - 1), 0)
+        out += [F.sum(units).over(frame).alias(f"_sum{rows}"), F.count(units).over(frame).alias(f"_n{rows}")]
+    return out
+
+
+def _moving_average(rows: int) -> Column:
+    """Mean close in rands from the frame columns, rounded once to 2 places."""
+    return round_div(F.col(f"_sum{rows}"), F.col(f"_n{rows}") * F.lit(10000), 2, schemas.PRICE)
 
 
 def daily_returns(raw: DataFrame) -> DataFrame:
     """Close-to-close return of every raw row against the ticker's previous row, listed or not."""
     w = series_window()
-    return raw.select(
+    framed = raw.select("ticker", "trade_date", "close_cents", F.lag("close_cents").over(w).alias("_prev_close"))
+    return framed.select(
         "ticker",
         "trade_date",
         "close_cents",
-        return_pct(F.col("close_cents"), F.lag("close_cents").over(w)).alias("daily_return_pct"),
+        return_pct(F.col("close_cents"), F.col("_prev_close")).alias("daily_return_pct"),
     )
 
 
 def moving_averages(raw: DataFrame) -> DataFrame:
     """Seven- and thirty-row trailing mean close in rands for every raw row, listed or not."""
-    w = series_window()
-    return raw.select(
-        "ticker",
-        "trade_date",
-        moving_average_rands(F.col("close_cents"), w, 7).alias("ma_7_day"),
-        moving_average_rands(F.col("close_cents"), w, 30).alias("ma_30_day"),
-    )
+    framed = raw.select("ticker", "trade_date", *_frame_columns(F.col("close_cents"), series_window()))
+    return framed.select("ticker", "trade_date", _moving_average(7).alias("ma_7_day"), _moving_average(30).alias("ma_30_day"))
 
 
 def one_bar_per_key(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,9 +107,9 @@ def company_days(raw: DataFrame, companies: DataFrame, per: Sequence[str] = ())
     """
     keys = [*per, "ticker", "trade_date"]
     bars = one_bar_per_key(raw, keys).join(companies, "ticker")
-    w = series_window([*per, "ticker"])
     close = F.col("close_cents")
-    return bars.select(
+    framed = bars.select("*", *_frame_columns(close, series_window([*per, "ticker"])))
+    return framed.select(
         *per,
         "ticker",
         "company_name",
@@ -115,7 +117,7 @@ def company_days(raw: DataFrame, companies: DataFrame, per: Sequence[str] = ())
         "trade_date",
         *[(F.col(f"{p}_cents") / F.lit(100)).cast(schemas.PRICE).alias(f"{p}_rands") for p in _PRICES],
         "volume",
-        return_pct(close, F.lag(close).over(w)).alias("daily_return_pct"),
-        moving_average_rands(close, w, 7).alias("ma_7_day"),
-        moving_average_rands(close, w, 30).alias("ma_30_day"),
+        return_pct(close, F.col("_prev_close")).alias("daily_return_pct"),
+        _moving_average(7).alias("ma_7_day"),
+        _moving_average(30).alias("ma_30_day"),
     )

@@ -8,10 +8,11 @@ key, so it is an ordinary partially aggregated ``groupBy`` on the bar's key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators.ordering import with_position
 
 _VALUES = ("open_cents", "high_cents", "low_cents", "close_cents", "volume", "dividends", "stock_splits")
 
@@ -43,7 +44,11 @@ def first_versions(valid: DataFrame) -> DataFrame:
 
 
 def latest_versions(valid: DataFrame) -> DataFrame:
-    """Per key, the row of the latest file in snapshot order; within it the smallest close, then volume."""
+    """Per key, the row of the latest file in snapshot order; within it the smallest close, then volume.
+
+    Remaining ties go to the smallest open, high, low, dividends and splits (a missing dividend or split
+    first), so the choice never depends on how rows are partitioned.
+    """
     order = F.struct(
         F.col("snap_key"),
         (-F.col("close_cents")).alias("c"),
@@ -51,6 +56,10 @@ def latest_versions(valid: DataFrame) -> DataFrame:
         (-F.col("open_cents")).alias("o"),
         (-F.col("high_cents")).alias("h"),
         (-F.col("low_cents")).alias("l"),
+        F.col("dividends").isNull().alias("d_missing"),
+        (-F.col("dividends")).alias("d"),
+        F.col("stock_splits").isNull().alias("s_missing"),
+        (-F.col("stock_splits")).alias("s"),
     )
     payload = F.struct(*[F.col(c) for c in _VALUES], F.col("file_id"))
     return valid.groupBy("ticker", "trade_date").agg(F.max_by(payload, order).alias("b")).select(
@@ -127,8 +136,6 @@ def ticker_gaps(raw: DataFrame) -> DataFrame:
     position (a dense rank over the distinct dates: one row per calendar day), and a ticker's missing days
     are the calendar positions its span covers minus its own rows.
     """
-    from tickerlake.operators.ordering import with_position
-
     calendar = with_position(raw.select("trade_date").distinct(), ["trade_date"], "pos")
     spans = raw.groupBy("ticker").agg(
         F.min("trade_date").alias("first_date"),
@@ -149,7 +156,7 @@ def ticker_gaps(raw: DataFrame) -> DataFrame:
 
 def corporate_actions(raw: DataFrame) -> DataFrame:
     """Raw rows carrying a dividend or a split (non-NULL, non-zero)."""
-    def has(c: str) -> F.Column:
+    def has(c: str) -> Column:
         return F.col(c).isNotNull() & (F.col(c) != 0)
 
     return raw.where(has("dividends") | has("stock_splits")).select(

@@ -7,6 +7,8 @@ folder under the session's shared checkpoint folder and return what they read ba
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tickerlake.plans.datasets import Inputs
 from tickerlake.session import new_output_dir
 from tickerlake.sources import landing, snapshots, wide
 
+log = logging.getLogger(__name__)
+
 # Ticker whose trend the single-company report shows when none is given: the first heavyweight listing.
 DEFAULT_TREND_TICKER = "CWZJ.XJ"
 
@@ -224,10 +228,27 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each watch list's newest file cleaned alone and written as clean_prices_<stamp>.csv."""
+    """Each watch list's newest file cleaned alone and written as clean_prices_<stamp>.csv.
+
+    Next to the snapshots it writes what cleaning dropped from those files: the unmapped tickers and the
+    incomplete bars per file.
+    """
     inputs = _inputs(spark, tables_dir)
+    root = new_output_dir(spark, "clean")
     clean = inputs.clean_files(newest_only=True).drop("snap_key")
-    snapshots.write_snapshots(snapshots.clean_snapshot_frame(clean), new_output_dir(spark, "clean"), ["watchlist", "snapshot"])
+    snapshots.write_snapshots(snapshots.clean_snapshot_frame(clean), f"{root}/snapshots", ["watchlist", "snapshot"])
+    newest_rows = inputs.landed_bars.join(landing.newest_files(inputs.landed_files).select("file_id"), "file_id", "left_semi")
+    unmapped = audits.unmapped_tickers(newest_rows, inputs.listings)
+    incomplete = audits.incomplete_bars(newest_rows, inputs.companies)
+    unmapped.write.mode("overwrite").parquet(f"{root}/reports/unmapped_tickers")
+    incomplete.write.mode("overwrite").parquet(f"{root}/reports/incomplete_bars")
+    dropped = spark.read.parquet(f"{root}/reports/incomplete_bars").agg(F.sum("incomplete_rows")).first()[0]
+    log.info(
+        "clean snapshots written to %s; %d unmapped tickers; %d incomplete bars dropped",
+        root,
+        spark.read.parquet(f"{root}/reports/unmapped_tickers").count(),
+        dropped or 0,
+    )
     return clean
 
 
@@ -244,7 +265,14 @@ def reshape_wide_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide vendor downloads reshaped to long rows; each fetch day's latest download is written as its
     raw snapshot prices_<yyyy-MM-dd>.csv."""
     downloads = _inputs(spark, tables_dir).wide_downloads
-    snapshots.write_snapshots(wide.snapshot_per_day(downloads), new_output_dir(spark, "raw-snapshots"), ["snapshot"])
+    root = new_output_dir(spark, "raw-snapshots")
+    snapshots.write_snapshots(wide.snapshot_per_day(downloads), f"{root}/snapshots", ["snapshot"])
+    wide.dead_tickers(downloads).write.mode("overwrite").parquet(f"{root}/reports/dropped_tickers")
+    log.info(
+        "raw snapshots written to %s; %d ticker columns dropped for lack of any close",
+        root,
+        spark.read.parquet(f"{root}/reports/dropped_tickers").count(),
+    )
     return wide.reshape(downloads)
 
 

@@ -413,7 +413,8 @@ LATEST_VALUES_PER_BAR_SQL = f"""WITH {_FILES},
 {_CONFORMED}
 SELECT ticker, trade_date, file_id, open_cents, high_cents, low_cents, close_cents, volume, dividends, stock_splits
 FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date
-        ORDER BY file_order DESC, close_cents, volume, open_cents, high_cents, low_cents) AS rn FROM valid)
+        ORDER BY file_order DESC, close_cents, volume, open_cents, high_cents, low_cents,
+                 dividends NULLS FIRST, stock_splits NULLS FIRST) AS rn FROM valid)
 WHERE rn = 1"""
 
 STALE_STORED_BARS_SQL = f"""WITH {_FILES},
