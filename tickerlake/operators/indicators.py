@@ -97,16 +97,31 @@ def one_bar_per_key(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def company_days(raw: DataFrame, companies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def company_days(
+    raw: DataFrame, companies: DataFrame, per: Sequence[str] = (), keys_unique: bool = False
+) -> DataFrame:
     """Build company-day rows from raw bars in cents.
 
     ``companies`` is the usable company dimension (ticker, company_name, sector).  Rows of unlisted tickers
     and incomplete bars are dropped, one bar is kept per (ticker, trade_date), and indicators run per
     ticker in trade-date order.  ``per`` adds grouping columns (e.g. ``file_id``) so that each group is
-    cleaned on its own, as when every snapshot file is cleaned alone.
+    cleaned on its own, as when every snapshot file is cleaned alone.  ``keys_unique`` states that ``raw``
+    already holds at most one row per key (a raw table loaded first-write-wins), which saves the shuffle
+    that would otherwise pick one bar per key.
     """
     keys = [*per, "ticker", "trade_date"]
-    bars = one_bar_per_key(raw, keys).join(companies, "ticker")
+    if keys_unique:
+        picked = raw.where(
+            F.col("trade_date").isNotNull()
+            & F.col("open_cents").isNotNull()
+            & F.col("high_cents").isNotNull()
+            & F.col("low_cents").isNotNull()
+            & F.col("close_cents").isNotNull()
+            & F.col("volume").isNotNull()
+        ).select(*keys, *[f"{p}_cents" for p in _PRICES], "volume")
+    else:
+        picked = one_bar_per_key(raw, keys)
+    bars = picked.join(companies, "ticker")
     close = F.col("close_cents")
     framed = bars.select("*", *_frame_columns(close, series_window([*per, "ticker"])))
     return framed.select(

@@ -78,7 +78,7 @@ class Inputs:
     @cached_property
     def company_daily(self) -> DataFrame:
         """company_daily rebuilt from the whole raw table: indicators see each ticker's full history."""
-        return indicators.company_days(self.raw_table, self.companies)
+        return indicators.company_days(self.raw_table, self.companies, keys_unique=True)
 
     @cached_property
     def sector_daily(self) -> DataFrame:

@@ -136,6 +136,6 @@ def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 
 def rebuild(inputs: Inputs, warehouse: Warehouse) -> None:
     """Recompute company_daily from the whole raw table and replace both analytics tables."""
-    company = indicators.company_days(warehouse.raw.read(), inputs.companies)
+    company = indicators.company_days(warehouse.raw.read(), inputs.companies, keys_unique=True)
     warehouse.company.replace(company)
     warehouse.sector.replace(sectors.sector_days(warehouse.company.read()))
