@@ -34,10 +34,16 @@ class Table:
         df = self.spark.read.schema(self._stored_schema).parquet(self.path)
         return df if with_load else df.drop(LOAD_COLUMN)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows in table order, sorted by trade date within each task so that Parquet row-group statistics
+        let date-bounded reads skip most of a load."""
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return typed.sortWithinPartitions("trade_date") if "trade_date" in self.schema.fieldNames() else typed
+
     def write_load(self, rows: DataFrame, load_id: str) -> None:
         """Write ``rows`` as load ``load_id``, replacing only an earlier attempt of the same load."""
         (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            self._clustered(rows)
             .withColumn(LOAD_COLUMN, F.lit(load_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -48,7 +54,7 @@ class Table:
     def replace(self, rows: DataFrame, load_id: str = "rebuild") -> None:
         """Replace the whole table with ``rows``."""
         (
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            self._clustered(rows)
             .withColumn(LOAD_COLUMN, F.lit(load_id))
             .write.mode("overwrite")
             .partitionBy(LOAD_COLUMN)
@@ -58,6 +64,7 @@ class Table:
     def load_rows(self, load_id: str) -> DataFrame:
         return self.read(with_load=True).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
 
-    def keys_outside(self, keys: list[str], load_id: str) -> DataFrame:
-        """Keys stored by every load other than ``load_id``."""
-        return self.read(with_load=True).where(F.col(LOAD_COLUMN) != load_id).select(*keys)
+    def keys_outside(self, keys: list[str], load_id: str, *extra: str | None) -> DataFrame:
+        """Keys (and ``extra`` columns) stored by every load other than ``load_id``."""
+        cols = list(dict.fromkeys([*keys, *[c for c in extra if c]]))
+        return self.read(with_load=True).where(F.col(LOAD_COLUMN) != load_id).select(*cols)
