@@ -242,13 +242,7 @@ def clean_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     incomplete = audits.incomplete_bars(newest_rows, inputs.companies)
     unmapped.write.mode("overwrite").parquet(f"{root}/reports/unmapped_tickers")
     incomplete.write.mode("overwrite").parquet(f"{root}/reports/incomplete_bars")
-    dropped = spark.read.parquet(f"{root}/reports/incomplete_bars").agg(F.sum("incomplete_rows")).first()[0]
-    log.info(
-        "clean snapshots written to %s; %d unmapped tickers; %d incomplete bars dropped",
-        root,
-        spark.read.parquet(f"{root}/reports/unmapped_tickers").count(),
-        dropped or 0,
-    )
+    log.info("clean snapshots, unmapped tickers and incomplete-bar counts written under %s", root)
     return clean
 
 
