@@ -49,6 +49,7 @@ CASES = {
     "universe_lookback": (jobs.universe_lookback, sql.UNIVERSE_LOOKBACK_SQL),
     "refresh_drift": (jobs.refresh_drift, sql.REFRESH_DRIFT_SQL),
     "stale_sector_days": (jobs.stale_sector_days, sql.STALE_SECTOR_DAYS_SQL),
+    "watchlist_freshness": (jobs.watchlist_freshness, sql.WATCHLIST_FRESHNESS_SQL),
 }
 
 

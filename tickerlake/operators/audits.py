@@ -123,3 +123,39 @@ def snapshot_coverage(landed_files: DataFrame, landed_bars: DataFrame) -> DataFr
         F.coalesce((F.col("rows") - F.col("distinct_rows")).cast("bigint"), zero).alias("repeated_lines"),
         F.datediff(F.col("run_date"), F.col("last_date")).cast("int").alias("lag_days"),
     )
+
+
+def watchlist_freshness(landed_files: DataFrame, landed_bars: DataFrame) -> DataFrame:
+    """Per watch list: how many files it landed, its newest file, and how far that file lags the market.
+
+    The newest file is the one with the greatest modification time, then name, then id.  ``newest_rows``
+    counts that file's landed rows; ``newest_last_date`` is its greatest trade date that parses as
+    ``yyyy-MM-dd`` (NULL if none).  ``days_behind`` is the latest such trade date over the whole landing
+    zone minus ``newest_last_date``: a watch list whose newest snapshot stops early is falling behind.
+    Everything is a per-file or per-watch-list aggregate, so nothing larger than the file catalog moves.
+    """
+    dated = landed_bars.select("file_id", cf.iso_date(F.col("bar_date")).alias("d"))
+    per_file = dated.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"), F.max("d").alias("last_date"))
+    market = per_file.agg(F.max("last_date")).scalar()
+    files = landed_files.groupBy("watchlist").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.max(F.struct("modified_at", "file_name", "file_id", "run_date")).alias("k"),
+    )
+    newest = files.select(
+        "watchlist",
+        F.col("files").cast("bigint").alias("files"),
+        F.col("k.file_id").alias("newest_file_id"),
+        F.col("k.run_date").alias("newest_run_date"),
+        F.col("k.modified_at").alias("newest_modified_at"),
+    )
+    joined = newest.join(per_file.withColumnRenamed("file_id", "newest_file_id"), "newest_file_id", "left")
+    return joined.select(
+        "watchlist",
+        "files",
+        "newest_file_id",
+        "newest_run_date",
+        "newest_modified_at",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("newest_rows"),
+        F.col("last_date").alias("newest_last_date"),
+        F.datediff(market, F.col("last_date")).cast("int").alias("days_behind"),
+    )

@@ -88,6 +88,12 @@ def snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.snapshot_coverage(inputs.landed_files, inputs.landed_bars)
 
 
+def watchlist_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watch list: files landed, the newest file, and how many days it lags the latest trade date."""
+    inputs = _inputs(spark, tables_dir)
+    return audits.watchlist_freshness(inputs.landed_files, inputs.landed_bars)
+
+
 def dead_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.dead_tickers(_inputs(spark, tables_dir).wide_downloads)
 

@@ -569,3 +569,19 @@ FROM replay_sectors p FULL OUTER JOIN rebuild_sectors b ON p.sector = b.sector A
 WHERE p.sector IS NULL OR b.sector IS NULL
    OR p.avg_daily_return_pct IS DISTINCT FROM b.avg_daily_return_pct
    OR p.total_volume IS DISTINCT FROM b.total_volume OR p.company_count IS DISTINCT FROM b.company_count"""
+
+WATCHLIST_FRESHNESS_SQL = """WITH per_file AS (
+  SELECT file_id, count(*) AS rows,
+    max(CASE WHEN regexp_full_match(bar_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(bar_date, '%Y-%m-%d') AS DATE) END) AS last_date
+  FROM landed_bars GROUP BY file_id),
+market AS (SELECT max(last_date) AS m FROM per_file),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY watchlist) AS files,
+    row_number() OVER (PARTITION BY watchlist ORDER BY modified_at DESC, file_name DESC, file_id DESC) AS rn
+  FROM landed_files)
+SELECT r.watchlist, r.files, r.file_id AS newest_file_id, r.run_date AS newest_run_date,
+  r.modified_at AS newest_modified_at, coalesce(p.rows, 0) AS newest_rows, p.last_date AS newest_last_date,
+  CAST(m - p.last_date AS INTEGER) AS days_behind
+FROM ranked r LEFT JOIN per_file p USING (file_id), market
+WHERE r.rn = 1"""
