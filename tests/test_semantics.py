@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import conform, dimension, indicators, sectors
+from tickerlake.operators import audits, conform, dimension, indicators, sectors
 from tickerlake.plans import reports
 from tickerlake.sources import landing
 
@@ -159,3 +159,33 @@ def test_movers_ties_exceed_k_and_leaders_cap(spark):
     assert len(top) == 6 and {r.movement_rank for r in top} == {1}
     leaders = [r.ticker for r in reports.volume_leaders(cd, k=10).collect()]
     assert leaders == tickers[:10]
+
+
+def test_watchlist_freshness_edges(spark):
+    t = dt.datetime(2024, 1, 5, 9, 0)
+    files = spark.createDataFrame(
+        [
+            (1, "w/a", "prices_2024-01-04.csv", dt.date(2024, 1, 4), t),
+            (2, "w/a", "prices_2024-01-05.csv", dt.date(2024, 1, 5), t),
+            (3, "w/b", "prices_2024-01-05.csv", dt.date(2024, 1, 5), t),
+            (4, "w/c", "prices_2024-01-03.csv", dt.date(2024, 1, 3), t),
+        ],
+        FILES,
+    )
+    bars = spark.createDataFrame(
+        [
+            (1, "AAA.XJ", "2024-01-08", 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0),
+            (2, "AAA.XJ", "2024-01-05", 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0),
+            (2, "AAA.XJ", "05/01/2024", 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0),
+            (4, "AAA.XJ", "not a date", 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0),
+        ],
+        LANDED,
+    )
+    got = {r.watchlist: r for r in audits.watchlist_freshness(files, bars).collect()}
+    # w/a: equal modification times, so the greater name wins; its last date lags the market by 3 days.
+    assert (got["w/a"].files, got["w/a"].newest_file_id, got["w/a"].newest_rows) == (2, 2, 2)
+    assert (got["w/a"].newest_last_date, got["w/a"].days_behind) == (dt.date(2024, 1, 5), 3)
+    # w/b: the newest file has no rows at all.
+    assert (got["w/b"].newest_rows, got["w/b"].newest_last_date, got["w/b"].days_behind) == (0, None, None)
+    # w/c: rows exist but no trade date parses.
+    assert (got["w/c"].newest_rows, got["w/c"].newest_last_date) == (1, None)
