@@ -300,40 +300,42 @@ def stale_sector_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports over the rebuilt tables
 
 
-def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sector_performance(_inputs(spark, tables_dir).sector_daily)
+def sector_performance(spark: SparkSession, tables_dir: str, days: int = 7, as_of=None) -> DataFrame:
+    return reports.sector_performance(_inputs(spark, tables_dir).sector_daily, days, as_of)
 
 
-def sector_performance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sector_performance_history(_inputs(spark, tables_dir).sector_daily)
+def sector_performance_history(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    return reports.sector_performance_history(_inputs(spark, tables_dir).sector_daily, days)
 
 
-def top_bottom_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_bottom_movers(_inputs(spark, tables_dir).company_daily)
+def top_bottom_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return reports.top_bottom_movers(_inputs(spark, tables_dir).company_daily, k)
 
 
-def movers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.movers_by_day(_inputs(spark, tables_dir).company_daily)
+def movers_by_day(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return reports.movers_by_day(_inputs(spark, tables_dir).company_daily, k)
 
 
-def volume_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volume_leaders(_inputs(spark, tables_dir).company_daily)
+def volume_leaders(spark: SparkSession, tables_dir: str, days: int = 30, k: int = 10) -> DataFrame:
+    return reports.volume_leaders(_inputs(spark, tables_dir).company_daily, days, k)
 
 
-def volume_spikes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volume_spikes_by_day(_inputs(spark, tables_dir).company_daily)
+def volume_spikes_by_day(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return reports.volume_spikes_by_day(_inputs(spark, tables_dir).company_daily, days)
 
 
-def sector_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sector_volatility(_inputs(spark, tables_dir).company_daily)
+def sector_volatility(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return reports.sector_volatility(_inputs(spark, tables_dir).company_daily, days)
 
 
-def sector_volatility_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sector_volatility_history(_inputs(spark, tables_dir).company_daily)
+def sector_volatility_history(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    return reports.sector_volatility_history(_inputs(spark, tables_dir).company_daily, days)
 
 
-def company_trend(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TREND_TICKER) -> DataFrame:
-    return reports.company_trend(_inputs(spark, tables_dir).company_daily, ticker)
+def company_trend(
+    spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TREND_TICKER, days: int = 90
+) -> DataFrame:
+    return reports.company_trend(_inputs(spark, tables_dir).company_daily, ticker, days)
 
 
 def approx_return_quantiles(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
