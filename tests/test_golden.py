@@ -9,7 +9,7 @@ from compare import d
 
 from tickerlake import schemas
 from tickerlake.operators import indicators, sectors
-from tickerlake.plans import reports
+from tickerlake.plans import jobs, reports
 
 DAY1, DAY2, DAY3 = dt.date(2024, 3, 1), dt.date(2024, 3, 4), dt.date(2024, 3, 8)
 
@@ -113,3 +113,14 @@ def test_history_forms_agree_with_single_anchor(company_daily):
     assert sorted(tuple(r)[:6] for r in spikes.collect()) == sorted(
         tuple(r) for r in reports.volume_leaders(company_daily).collect()
     )
+
+
+def test_report_parameters_agree_with_history(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    history = jobs.sector_performance_history(spark, tables)
+    dates = sorted({r.as_of_date for r in history.select("as_of_date").collect()})
+    day = dates[len(dates) // 2]
+    at_day = sorted(tuple(r)[1:] for r in history.where(history.as_of_date == day).collect())
+    assert sorted(tuple(r) for r in jobs.sector_performance(spark, tables, as_of=day).collect()) == at_day
+    full = [tuple(r) for r in jobs.volume_leaders(spark, tables).collect()]
+    assert [tuple(r) for r in jobs.volume_leaders(spark, tables, k=1).collect()] == full[:1]
