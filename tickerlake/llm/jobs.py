@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_duplicates, fingerprints, mixing
+from tickerlake.llm import exact_duplicates, fingerprints, mixing, token_files
 from tickerlake.session import new_output_dir
 
 
@@ -13,6 +15,19 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the corpus as binary token files, read them back, and give each document's place and checksum."""
+    files = token_files.write_token_files(
+        _table(spark, tables, "documents"), new_output_dir(spark, "token-files"), _tokenizer("word_bpe_49k.json"), end_id=2
+    )
+    stored = token_files.read_token_files(spark, files)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the document that stays for its text, and its text's digest."""
     index = exact_duplicates.DigestIndex(spark, new_output_dir(spark, "digest-index"))
