@@ -15,15 +15,14 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Composed Latin letters: each is normalised on its own, whatever stands beside it.
-LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
-PUNCTUATION = frozenset(",.;:!?|)\"*#$%&")
+#: Composed Latin letters, each of which is normalised on its own, then nothing or a tail that starts with punctuation.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([,.;:!?|)\"*#$%&]\S*)?")
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer file.  ``most`` bounds the number of pieces and of words remembered."""
 
-    def __init__(self, path: str, most: int = 500_000) -> None:
+    def __init__(self, path: str, most: int = 900_000) -> None:
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True  # a special token's name in a text is ordinary text
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
@@ -33,7 +32,7 @@ class WordTokenizer:
         #: What the model sees of a space before a word: nothing, or a sign that belongs to the word.
         self.space = self.split(" a")[0].removesuffix(self.split("a")[0])
         self.words: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {"": b""}
+        self.tails: dict[str, bytes] = {}
         self.line_break = self.encode_anything("\n")
         self.pieces = _Pieces(self)
 
@@ -64,16 +63,11 @@ class WordTokenizer:
     def encode_anything(self, text: str) -> bytes:
         return b"".join(map(self.encode_word, self.split(text))) if text else b""
 
-    def encode_part(self, part: str, spaced: bool) -> bytes:
-        """Ids of a part that has no white space inside and follows a space or a line break."""
-        letters = LETTERS.match(part)
-        tail = part[letters.end() :] if letters else part
-        if letters is None or tail and tail[0] not in PUNCTUATION:
-            return self.encode_anything(" " + part if spaced else part)
+    def encode_tail(self, tail: str) -> bytes:
         ids = self.tails.get(tail)
         if ids is None:
             ids = self.tails[tail] = self.encode_anything(tail)
-        return self.encode_word((self.space if spaced else "") + letters[0].translate(self.alphabet)) + ids
+        return ids
 
 
 class _Alphabet(dict):
@@ -94,17 +88,23 @@ class _Pieces(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, piece: str) -> bytes | None:
-        tokenizer = self.tokenizer
         if not piece or piece[0].isspace():
             return None
-        first, *lines = piece.split("\n")
-        if any(part.split() != [part] for part in (first, *lines)):
-            return tokenizer.encode_anything(" " + piece)
-        ids = tokenizer.encode_part(first, True)
-        if not lines:
+        tokenizer = self.tokenizer
+        space, lines = tokenizer.space, []
+        for part in piece.split("\n"):
+            found = WORD.fullmatch(part)
+            if found is None:
+                lines = [tokenizer.encode_anything(" " + piece)]
+                break
+            letters, tail = found.groups()
+            ids = tokenizer.encode_word(space + letters.translate(tokenizer.alphabet))
+            lines.append(ids + tokenizer.encode_tail(tail) if tail else ids)
+            space = ""
+        ids = tokenizer.line_break.join(lines)
+        if "\n" not in piece:  # pieces with a line break seldom return
             self[piece] = ids
-            return ids
-        return ids + b"".join(tokenizer.line_break + tokenizer.encode_part(line, False) for line in lines)
+        return ids
 
 
 @functools.cache
