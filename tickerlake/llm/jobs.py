@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_duplicates, fingerprints, mixing, token_files
+from tickerlake.llm import exact_duplicates, fingerprints, language, mixing, token_files
 from tickerlake.session import new_output_dir
 
 
@@ -19,6 +19,18 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(id_col: str = "doc_id") -> F.Column:
+    """A fifth of all documents, never learned from."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the language of every document with a model learned from four fifths of the labelled ones."""
+    documents = _table(spark, tables, "documents")
+    model = language.train(documents.filter(~_held_out()))
+    return language.identify(documents, model).withColumn("held_out", _held_out())
+
+
 def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus as binary token files, read them back, and give each document's place and checksum."""
     files = token_files.write_token_files(
