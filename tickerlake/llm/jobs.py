@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_duplicates, fingerprints, language, mixing, token_files
+from tickerlake.llm import exact_duplicates, fingerprints, language, licenses, mixing, token_files, toxicity
 from tickerlake.session import new_output_dir
 
 
@@ -40,6 +40,31 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def document_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence statements of every document: where the counted phrases stand, and the labels found."""
+    found = licenses.scan_licences(_table(spark, tables, "documents"))
+    starts = F.transform("places", lambda place: place["word"])
+    counted = F.array_sort(F.array_distinct(F.transform("places", lambda place: place["label"])))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(counted, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with a model learned from four fifths of the labelled ones."""
+    documents, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    labelled = documents.join(labels.filter(~_held_out()).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score_toxicity(documents, toxicity.train(labelled))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the document that stays for its text, and its text's digest."""
     index = exact_duplicates.DigestIndex(spark, new_output_dir(spark, "digest-index"))
