@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import exact_duplicates, fingerprints, language, licenses, mixing, token_files, toxicity
+from tickerlake.llm import (
+    exact_duplicates,
+    fingerprints,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    token_files,
+    toxicity,
+)
 from tickerlake.session import new_output_dir
 
 
@@ -31,6 +40,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return language.identify(documents, model).withColumn("held_out", _held_out())
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables, "documents"), words=4, percent=80)
+
+
 def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus as binary token files, read them back, and give each document's place and checksum."""
     files = token_files.write_token_files(
