@@ -14,6 +14,7 @@ from tickerlake.llm import (
     licenses,
     mixing,
     near_duplicates,
+    packing,
     token_files,
     toxicity,
 )
@@ -95,3 +96,10 @@ def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of every document and its edited text, and how alike they are."""
     return fingerprints.fingerprint_edits(_table(spark, tables, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1,024 tokens; one row for each piece."""
+    pieces = packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+    checked = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checked, "doc_tokens", "sequence_id", "offset")

@@ -10,7 +10,9 @@ twenty million pairs.  Every link is confirmed on the full sets:
 
 * documents with equal sets are one class, kept by its smallest id, so copies never meet each other;
 * in each band bucket every class is first compared with the smallest one only;
-* what the links so far leave apart, although it shares a bucket, is then compared pair by pair.
+* what the links so far leave apart, although it shares a bucket, is then compared inside the bucket, where an
+  inverted index of the sets counts what each has in common with all others.  No pairs are written out, and a large
+  bucket is cut into blocks of which every two meet in one task.
 
 A document without words has an empty set and is linked with nothing.  One with fewer words than a shingle has is a
 single shingle.  A null ``doc_id`` comes after all others: such a row joins its class, but stays only if the class has
@@ -32,6 +34,8 @@ from tickerlake.session import new_output_dir
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+#: Sets in a part of a bucket; two parts meet in a task.
+BLOCK = 1000
 _EMPTY = np.uint64((1 << 64) - 1)
 _PLACES = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -131,6 +135,33 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def _compare_blocks(apart: DataFrame, percent: int) -> DataFrame:
+    """Links between components inside each block (``band, low, high``), one for each two components at most."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        names = block.column("class").to_numpy()
+        kinds, component = np.unique(block.column("component").to_numpy(), return_inverse=True)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], owners[order]
+        largest = np.bincount(component).argmax()
+        links = {}
+        for i in np.flatnonzero(component != largest):  # of two components one is not the largest
+            first, last = np.searchsorted(tokens, sets[i], "left"), np.searchsorted(tokens, sets[i], "right")
+            length = last - first
+            where = np.repeat(first - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
+            shared = np.bincount(owners[where], minlength=len(sets))
+            near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (component != component[i])
+            for j in np.flatnonzero(near):
+                links.setdefault(tuple(sorted((component[i], component[j]))), (names[i], names[j]))
+        found = np.array(list(links.values()), np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return apart.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -161,16 +192,14 @@ def near_duplicates(
 
     placed = buckets.join(labels, buckets["class"] == labels.node, "left")
     placed = placed.select("band", "class", "n_shingles", F.coalesce("component", "class").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = stored(placed.join(split.select("band"), "band"), "apart")
-    other = apart.select("band", *(F.col(c).alias(f"other_{c}") for c in ("class", "n_shingles", "component")))
-    pairs = apart.join(other, "band").filter(
-        (F.col("class") > F.col("other_class"))
-        & (F.col("component") != F.col("other_component"))
-        & (100 * F.least("n_shingles", "other_n_shingles") >= percent * F.greatest("n_shingles", "other_n_shingles"))
-    )
-    pairs = pairs.select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = stored(_confirm(pairs, sets, percent), "more-links")
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    split = split.filter("low < high").select("band", F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
+    apart = stored(placed.join(split, "band"), "apart")
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    facing = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    blocked = apart.select("band", "class", "component", part.alias("part"), facing.alias("facing"))
+    blocked = blocked.select("band", "class", "component", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high"))
+    more = stored(_compare_blocks(blocked.join(sets.withColumnRenamed("doc_id", "class"), "class"), percent), "more-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
