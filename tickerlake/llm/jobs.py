@@ -15,6 +15,7 @@ from tickerlake.llm import (
     mixing,
     near_duplicates,
     packing,
+    repeats,
     token_files,
     toxicity,
 )
@@ -80,6 +81,15 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document once passages of 100 bytes that stand earlier in the corpus are gone."""
+    cut = repeats.remove_repeats(_table(spark, tables, "documents"), length=100)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the document that stays for its text, and its text's digest."""
     index = exact_duplicates.DigestIndex(spark, new_output_dir(spark, "digest-index"))
