@@ -49,6 +49,15 @@ def test_restart_of_a_stopped_load_gives_the_uninterrupted_table(spark, scratch)
     assert sorted(keys) == [("AAA", day), ("BBB", day), ("CCC", day)]
 
 
+def test_reusing_a_load_id_keeps_what_it_stored_before(spark, scratch):
+    table = Table(spark, f"{scratch}/raw", schemas.RAW_SCHEMA).create()
+    for day in (dt.date(2024, 1, 2), dt.date(2024, 1, 3)):
+        batch = raw_rows(spark, [("AAA", day, 100, 1)])
+        result = loading.insert_if_absent(table, batch, ["ticker", "trade_date"], [F.col("close_cents")], "daily", "raw")
+        assert result.rows_inserted == 1
+    assert table.read().count() == 2
+
+
 def test_strict_mode_rejects_whole_batch(spark, data_root, scratch):
     inputs = Inputs(spark, f"{data_root}/sf0.001")
     warehouse = refresh.Warehouse(spark, scratch)
@@ -78,8 +87,9 @@ def test_incremental_refresh_twice_inserts_nothing(spark, data_root, scratch):
     tables = [warehouse.raw.read().count(), warehouse.company.read().count(), warehouse.sector.read().count()]
     second = refresh.incremental_refresh(inputs, warehouse, "run-2")
     assert [r.rows_inserted for r in second] == [0, 0, 0]
-    restarted = refresh.incremental_refresh(inputs, warehouse, "run-1")
-    assert [r.rows_inserted for r in restarted] == [r.rows_inserted for r in first]
+    for run_id in ("run-1", None):
+        again = refresh.incremental_refresh(inputs, warehouse, run_id)
+        assert [r.rows_inserted for r in again] == [0, 0, 0]
     assert [warehouse.raw.read().count(), warehouse.company.read().count(), warehouse.sector.read().count()] == tables
     raw = warehouse.raw.read()
     assert raw.count() == raw.select("ticker", "trade_date").distinct().count()

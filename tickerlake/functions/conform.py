@@ -1,8 +1,7 @@
 """Conversion of vendor values (text dates, float prices) to the raw price table's types.
 
 Every conversion is a built-in expression, so it runs inside whole-stage code generation.  A value that is
-missing, NaN or does not fit its target type becomes NULL; the ``*_overflow`` predicates tell the last case
-apart for the table contract.
+missing, NaN or does not fit its target type becomes NULL.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 
 # A trade date in a snapshot file is written as yyyy-MM-dd, nothing else.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def iso_date(text: Column) -> Column:
@@ -54,18 +53,6 @@ def to_volume(value: Column) -> Column:
     return F.round(nan_to_null(value), 0).try_cast(T.LongType())
 
 
-def price_overflow(value: Column) -> Column:
-    return present(value) & to_price(value).isNull()
-
-
-def action_overflow(value: Column) -> Column:
-    return present(value) & to_action(value).isNull()
-
-
-def volume_overflow(value: Column) -> Column:
-    return present(value) & to_volume(value).isNull()
-
-
 def listing_ticker(column_name: str) -> str:
     """Ticker of a wide-frame column: upper case, underscore as the venue dot (``cwzj_xj`` is ``CWZJ.XJ``)."""
     return column_name.upper().replace("_", ".")

@@ -121,9 +121,9 @@ def company_days(
         ).select(*keys, *[f"{p}_cents" for p in _PRICES], "volume")
     else:
         picked = one_bar_per_key(raw, keys)
-    bars = picked.join(companies, "ticker")
     close = F.col("close_cents")
-    framed = bars.select("*", *_frame_columns(close, series_window([*per, "ticker"])))
+    # Companies join after the window: the other way round, the window would inherit a shuffle on the ticker alone.
+    framed = picked.select("*", *_frame_columns(close, series_window([*per, "ticker"]))).join(companies, "ticker")
     return framed.select(
         *per,
         "ticker",

@@ -23,7 +23,7 @@ from tickerlake.sources import snapshots, wide
 SUMMARY_SCHEMA = "step string, name string, rows_offered bigint, rows_written bigint"
 
 
-def run(inputs: Inputs, root: str, trend_ticker: str, run_id: str = "daily") -> DataFrame:
+def run(inputs: Inputs, root: str, trend_ticker: str, run_id: str | None = None) -> DataFrame:
     spark: SparkSession = inputs.spark
     summary: list[tuple[str, str, int, int]] = []
 

@@ -308,24 +308,24 @@ def sector_performance_history(spark: SparkSession, tables_dir: str, days: int =
     return reports.sector_performance_history(_inputs(spark, tables_dir).sector_daily, days)
 
 
-def top_bottom_movers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_bottom_movers(_inputs(spark, tables_dir).company_daily, k)
+def top_bottom_movers(spark: SparkSession, tables_dir: str, k: int = 5, as_of=None) -> DataFrame:
+    return reports.top_bottom_movers(_inputs(spark, tables_dir).company_daily, k, as_of)
 
 
 def movers_by_day(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return reports.movers_by_day(_inputs(spark, tables_dir).company_daily, k)
 
 
-def volume_leaders(spark: SparkSession, tables_dir: str, days: int = 30, k: int = 10) -> DataFrame:
-    return reports.volume_leaders(_inputs(spark, tables_dir).company_daily, days, k)
+def volume_leaders(spark: SparkSession, tables_dir: str, days: int = 30, k: int = 10, as_of=None) -> DataFrame:
+    return reports.volume_leaders(_inputs(spark, tables_dir).company_daily, days, k, as_of)
 
 
 def volume_spikes_by_day(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     return reports.volume_spikes_by_day(_inputs(spark, tables_dir).company_daily, days)
 
 
-def sector_volatility(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
-    return reports.sector_volatility(_inputs(spark, tables_dir).company_daily, days)
+def sector_volatility(spark: SparkSession, tables_dir: str, days: int = 30, as_of=None) -> DataFrame:
+    return reports.sector_volatility(_inputs(spark, tables_dir).company_daily, days, as_of)
 
 
 def sector_volatility_history(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:

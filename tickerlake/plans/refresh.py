@@ -2,13 +2,13 @@
 
 A warehouse is a folder holding three tables (``raw_daily_prices``, ``company_daily``, ``sector_daily``)
 and a quarantine table for landed rows the raw table cannot take.  Loads validate their batch before
-writing, keep the first row per key, and never change a stored row.  Every load writes its own partition
-(see ``sources.warehouse``), so a run stopped part-way is restarted by running it again with the same
-run id, and an identical second run inserts nothing.
+writing, keep the first row per key, and never change a stored row.  A run stopped part-way is completed by
+running it again, and an identical second run inserts nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -119,9 +119,10 @@ def newest_checked(inputs: Inputs) -> DataFrame:
     return conform.check_bars(inputs.landed_bars.join(newest, "file_id", "left_semi"), inputs.catalog, inputs.ingested_at)
 
 
-def incremental_refresh(inputs: Inputs, warehouse: Warehouse, run_id: str = "refresh") -> list[LoadResult]:
+def incremental_refresh(inputs: Inputs, warehouse: Warehouse, run_id: str | None = None) -> list[LoadResult]:
     """One refresh over each watch list's newest file: load raw (quarantine mode), load clean rows, then
-    roll the stored company rows up by sector."""
+    roll the stored company rows up by sector.  Without a ``run_id`` the run gets one of its own."""
+    run_id = run_id or f"refresh-{uuid.uuid4().hex}"
     raw = load_raw(warehouse, newest_checked(inputs), run_id, strict=False)
     company = load_company(warehouse, inputs.clean_files(newest_only=True), run_id)
     sector = load_sectors(warehouse, run_id)

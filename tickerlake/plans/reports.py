@@ -50,8 +50,8 @@ def _rank_desc_nulls_first(metric: Column, partition: list[str]) -> Column:
 
 
 def _mean(total: Column, count: Column) -> Column:
-    """Unrounded exact mean used for ranking; NULL when nothing was counted."""
-    return F.when(count > 0, total.cast(T.DecimalType(38, 4)) / count.cast(T.DecimalType(20, 0)))
+    """Mean to 15 decimals, used for ranking; NULL when nothing was counted."""
+    return F.when(count > 0, total.cast(T.DecimalType(22, 4)) / count.cast(T.DecimalType(10, 0)))
 
 
 def sector_performance(sector_daily: DataFrame, days: int = 7, as_of=None) -> DataFrame:
@@ -126,9 +126,9 @@ def _movers(day_rows: DataFrame, k: int, partition: list[str]) -> DataFrame:
     return side(1, "TOP", ret.desc_nulls_first()).unionByName(side(2, "BOTTOM", ret.asc_nulls_last()))
 
 
-def top_bottom_movers(company_daily: DataFrame, k: int = 5) -> DataFrame:
-    """Highest and lowest returns on the latest trade date, with ties; a first-day ticker (NULL) tops TOP."""
-    day = company_daily.where(F.col("trade_date") == anchor(company_daily))
+def top_bottom_movers(company_daily: DataFrame, k: int = 5, as_of: dt.date | str | None = None) -> DataFrame:
+    """Highest and lowest returns on the anchor date, with ties; a first-day ticker (NULL) tops TOP."""
+    day = company_daily.where(F.col("trade_date") == anchor(company_daily, as_of))
     return _movers(day, k, []).orderBy("movement_order", "movement_rank", "ticker")
 
 
@@ -152,13 +152,17 @@ def _above_mean(volume: Column, total: Column, rows: Column) -> Column:
     return volume.cast(T.DecimalType(38, 0)) * rows > total.cast(T.DecimalType(38, 0))
 
 
-def volume_leaders(company_daily: DataFrame, days: int = 30, k: int = 10) -> DataFrame:
-    """Tickers whose latest-day volume beats their own trailing mean (anchor day included), top ``k``."""
-    a = anchor(company_daily)
+def volume_leaders(
+    company_daily: DataFrame, days: int = 30, k: int = 10, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Tickers whose anchor-day volume beats their own trailing mean (anchor day included), top ``k``."""
+    a = anchor(company_daily, as_of)
     in_range = company_daily.where((F.col("trade_date") >= F.date_sub(a, days)) & (F.col("trade_date") <= a))
-    stats = in_range.groupBy("ticker").agg(F.sum("volume").alias("total"), F.count(F.lit(1)).alias("rows"))
-    today = in_range.where(F.col("trade_date") == a).select("trade_date", "ticker", "company_name", "volume")
-    cand = today.join(stats, "ticker").where(_above_mean(F.col("volume"), F.col("total"), F.col("rows")))
+    today = F.when(F.col("trade_date") == a, F.struct("trade_date", "company_name", "volume"))
+    stats = in_range.groupBy("ticker").agg(
+        F.sum("volume").alias("total"), F.count(F.lit(1)).alias("rows"), F.max(today).alias("today")
+    )
+    cand = stats.where("today IS NOT NULL").select("ticker", "total", "rows", "today.*").where(_above_mean(F.col("volume"), F.col("total"), F.col("rows")))
     out = cand.select(
         "trade_date",
         "ticker",
@@ -211,18 +215,18 @@ def _stddev(n: Column, s: Column, q: Column) -> Column:
     return F.when(n >= 2, F.sqrt(num.cast("double") / den) / F.lit(10000.0))
 
 
-def sector_volatility(company_daily: DataFrame, days: int = 30) -> DataFrame:
+def sector_volatility(company_daily: DataFrame, days: int = 30, as_of: dt.date | str | None = None) -> DataFrame:
     """Sectors ranked by the pooled sample standard deviation of company returns over the trailing range."""
-    in_range = trailing(company_daily, days)
-    moments = _return_moments(in_range, ["sector"])
-    assets = in_range.groupBy("sector").agg(F.count_distinct("ticker").alias("asset_count"))
+    per_ticker = _return_moments(trailing(company_daily, days, as_of), ["sector", "ticker"])
+    moments = per_ticker.groupBy("sector").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"), F.count("ticker").alias("asset_count")
+    )
     vol = _stddev(F.col("n"), F.col("s"), F.col("q"))
     return (
-        moments.join(assets, "sector")
-        .select(
+        moments.select(
             "sector",
             F.round(vol, 4).alias("return_volatility_stddev"),
-            F.col("asset_count").cast("bigint").alias("asset_count"),
+            "asset_count",
             _rank_desc_nulls_first(vol, []).alias("volatility_rank"),
         )
         .orderBy("volatility_rank", "sector")
@@ -293,9 +297,11 @@ def sector_volatility_history(company_daily: DataFrame, days: int = 30) -> DataF
 # ---------------------------------------------------------------- one company
 
 
-def company_trend(company_daily: DataFrame, ticker: str, days: int = 90) -> DataFrame:
+def company_trend(
+    company_daily: DataFrame, ticker: str, days: int = 90, as_of: dt.date | str | None = None
+) -> DataFrame:
     """One ticker's stored series over the trailing range of the whole table (not of the ticker), oldest first."""
-    rows = trailing(company_daily, days).where(F.col("ticker") == F.lit(ticker))
+    rows = trailing(company_daily, days, as_of).where(F.col("ticker") == F.lit(ticker))
     return rows.select(
         "trade_date",
         "ticker",

@@ -18,21 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A landed table stored as one large file (or one large row group) is read by a single task, which
-    would then run every per-row conversion alone.  Hashing on (file_id, ticker) hands the rows to every
-    core without the local sort a round-robin repartition needs, keeps column pruning (only those two
-    columns are referenced), and bounds each hash group by one file's look-back for one ticker.  A table
-    stored as many files is left as it is, so on a cluster this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.col("file_id"), F.col("ticker"))
-
-
 def file_catalog(landed_files: DataFrame, with_order: bool = False) -> DataFrame:
     """The file catalog with its snapshot-order key, stamp and layer.
 

@@ -1,14 +1,14 @@
 """Warehouse tables stored as Parquet directories with one partition per load.
 
-Each load writes its rows into its own ``load_id=<id>`` partition with dynamic partition overwrite.  The
-job commit makes a load appear whole or not at all, and running a load again with the same id replaces
-exactly that load's partition, so a stopped and restarted run never duplicates rows.  Readers see the
-union of all committed loads.
+Keyed rows are appended under their load's id and never replaced: a load first leaves out every key that is
+already stored, so running it again, or reusing its id, adds only what is missing.  Rows without a key
+(quarantined ones) replace an earlier attempt of the same load, so their ids must be unique to a run.  The job
+commit makes a write appear whole or not at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,9 @@ class Table:
             .parquet(self.path)
         )
 
-    def load_rows(self, load_id: str) -> DataFrame:
-        return self.read(with_load=True).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
-
-    def keys_outside(self, keys: list[str], load_id: str, *extra: str | None) -> DataFrame:
-        """Keys (and ``extra`` columns) stored by every load other than ``load_id``."""
-        cols = list(dict.fromkeys([*keys, *[c for c in extra if c]]))
-        return self.read(with_load=True).where(F.col(LOAD_COLUMN) != load_id).select(*cols)
+    def append(self, rows: DataFrame, load_id: str) -> int:
+        """Add ``rows``, whose keys must not be stored yet, and return how many there were."""
+        written = Observation()
+        counted = self._clustered(rows).observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("append").partitionBy(LOAD_COLUMN).parquet(self.path)
+        return int(written.get["rows"])
