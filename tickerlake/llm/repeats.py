@@ -153,7 +153,7 @@ def repeated_spans(documents: DataFrame, length: int = 100, id_col: str = "doc_i
     work = new_output_dir(spark, "repeats")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{work}/{name}")
+        rows.write.parquet(f"{work}/{name}", compression="zstd")
         return spark.read.parquet(f"{work}/{name}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
