@@ -1,11 +1,12 @@
 """Document fingerprints that add up: a homomorphic multiset hash of a document's paragraphs.
 
 Every paragraph (line) hashes to a wide vector, and a document's fingerprint is the sum of its paragraphs' vectors,
-each number modulo 2^64.  So the order of paragraphs does not matter, a paragraph is added or taken away by adding or
+each counter modulo 2^31.  So the order of paragraphs does not matter, a paragraph is added or taken away by adding or
 subtracting its vector (:func:`combine`), and equal texts have equal fingerprints.
 
 A paragraph's vector is itself the sum of one random 0/1 vector for each pair of neighbouring words and one for the
-paragraph as a whole.  Each 64-bit number holds three counters of 21 bits.  A counter minus half the number of hashed
+paragraph as a whole.  Each 64-bit number holds two counters, and
+no text has enough words to make one run into the other.  A counter minus half the number of hashed
 units is a random projection of the document, so the cosine of two fingerprints estimates how much they share.
 
 A null text counts as empty; an empty text has one empty paragraph.  Where documents follow each other by id, rows
@@ -19,33 +20,26 @@ from pyspark.sql import functions as F
 
 from tickerlake.session import new_output_dir
 
-SHIFTS = 21
-#: Bits 0, 21 and 42: where the three counters of a number start.
-ONES = (1 << 42) | (1 << 21) | 1
-WIDTH = 2 * SHIFTS
-COUNTER = (1 << 21) - 1
+SHIFTS = 31
+#: Bits 0 and 31: where the two counters of a number start.
+ONES = (1 << 31) | 1
+COUNTER = (1 << 31) - 1
 
 
-def _units(paragraph: F.Column) -> F.Column:
+def _units(paragraph: F.Column, words: F.Column) -> F.Column:
     """Hashes of the paragraph's pairs of neighbouring words, and of the paragraph as a whole."""
-    words = F.split(paragraph, " ")
-    pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
     return F.array_append(pairs, F.xxhash64(F.lit("paragraph"), paragraph))
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
     """``keys``, ``units`` (number of hashed units) and ``sums`` (the vector) of every text; one row per key."""
     paragraphs = texts.select(*keys, F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("paragraph"))
-    units = paragraphs.select(*keys, F.explode(_units(F.col("paragraph"))).alias("unit"))
-    units = units.withColumn("other", F.xxhash64("unit"))
-    sums = [
-        F.sum(F.shiftrightunsigned(name, shift).bitwiseAND(F.lit(ONES))).alias(f"{name}{shift}")
-        for name in ("unit", "other")
-        for shift in range(SHIFTS)
-    ]
+    paragraphs = paragraphs.withColumn("words", F.split("paragraph", " "))
+    units = paragraphs.select(*keys, F.explode(_units(F.col("paragraph"), F.col("words"))).alias("unit"))
+    sums = [F.sum(F.shiftrightunsigned("unit", at).bitwiseAND(F.lit(ONES))).alias(f"sum{at}") for at in range(SHIFTS)]
     summed = units.groupBy(*keys).agg(F.count("*").alias("units"), *sums)
-    numbers = [f"{name}{shift}" for name in ("unit", "other") for shift in range(SHIFTS)]
-    return summed.select(*keys, "units", F.array(*numbers).alias("sums"))
+    return summed.select(*keys, "units", F.array(*(f"sum{at}" for at in range(SHIFTS))).alias("sums"))
 
 
 def combine(left: F.Column, right: F.Column, sign: int = 1) -> F.Column:
@@ -65,7 +59,7 @@ def projection(sums: F.Column, units: F.Column) -> F.Column:
     def counters(start: int) -> F.Column:
         return F.transform(sums, lambda n: 2.0 * F.shiftrightunsigned(n, start).bitwiseAND(F.lit(COUNTER)) - units)
 
-    return F.concat(counters(0), counters(SHIFTS), counters(2 * SHIFTS))
+    return F.concat(counters(0), counters(SHIFTS))
 
 
 def _dot(a: F.Column, b: F.Column) -> F.Column:

@@ -56,19 +56,37 @@ def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts)
 
 
-def _pick_voters(texts: np.ndarray, features: np.ndarray, toxic: np.ndarray, most: int, least_gain: int) -> np.ndarray:
-    """Features that mark toxic texts, each chosen for the toxic texts that few of the ones before mark.
+def _occurrences(texts: pa.ChunkedArray, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the text number and feature of everything found, each pair once; only ``wanted`` if given."""
+    first = 0
+    for chunk in texts.chunks:
+        for block in blocks(chunk):
+            found, row = _features(block)
+            if wanted is not None:
+                known = np.isin(found, wanted)
+                found, row = found[known], row[known]
+            order = np.lexsort([found, row])
+            found, row = found[order], row[order]
+            new = np.ones(len(found), bool)
+            new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+            yield row[new] + first + block.first_row, found[new]
+        first += len(chunk)
 
-    ``texts`` and ``features`` are parallel and hold no pair twice.
-    """
-    names, feature = np.unique(features, return_inverse=True)
-    bad = toxic[texts]
-    clean_hits = np.bincount(feature[~bad], minlength=len(names))
-    toxic_hits = np.bincount(feature[bad], minlength=len(names))
-    rates = (toxic_hits + 0.1) / max(1, toxic.sum()), (clean_hits + 0.5) / max(1, (~toxic).sum())
-    useful = (toxic_hits >= least_gain) & (rates[0] > 8 * rates[1]) & (clean_hits <= 0.25 * toxic_hits)
-    kept = bad & useful[feature]
-    text, feature = texts[kept], feature[kept]
+
+def _pick_voters(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, most: int, least_gain: int) -> np.ndarray:
+    """Features that mark toxic texts, each chosen for the toxic texts that few of the ones before mark."""
+    text, found = (np.concatenate(parts) for parts in zip(*_occurrences(toxic)))
+    names, feature, toxic_hits = np.unique(found, return_inverse=True, return_counts=True)
+    often = toxic_hits >= least_gain
+    text, feature = text[often[feature]], (np.cumsum(often) - 1)[feature[often[feature]]]
+    names, toxic_hits = names[often], toxic_hits[often]
+    clean_hits = np.zeros(len(names), int)
+    for _, found in _occurrences(clean, names):
+        clean_hits += np.bincount(np.searchsorted(names, found), minlength=len(names))
+    rates = (toxic_hits + 0.1) / len(toxic), (clean_hits + 0.5) / max(1, len(clean))
+    useful = (rates[0] > 8 * rates[1]) & (clean_hits <= 0.25 * toxic_hits)
+    kept = useful[feature]
+    text, feature = text[kept], feature[kept]
     chosen, marked = [], np.zeros(len(toxic), int)
     while len(chosen) < most and len(feature):
         gain = np.bincount(feature, minlength=len(names)) - 2.0 * clean_hits
@@ -132,21 +150,13 @@ def train(
     usable = labelled.filter(F.col(label_col).isNotNull()).select(id_col, text_col, label_col)
     sample = bounded_sample(usable, rows, id_col).toArrow().sort_by(id_col)
     toxic = np.array(sample.column(2).to_pylist(), dtype=bool)
-    texts, features, first = [], [], 0
-    for chunk in sample.column(1).chunks:
-        for block in blocks(chunk):
-            found, text = _features(block)
-            pairs = np.unique(np.stack([text.astype(np.uint64), found]), axis=1) if len(found) else np.empty((2, 0), np.uint64)
-            texts.append(pairs[0].astype(int) + first + block.first_row)
-            features.append(pairs[1])
-        first += len(chunk)
     if not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
-    text, feature = np.concatenate(texts), np.concatenate(features)
-    voters = np.sort(_pick_voters(text, feature, toxic, most_voters, least_gain))
+    texts, marked = sample.column(1), pa.array(toxic)
+    voters = np.sort(_pick_voters(texts.filter(marked), texts.filter(pa.array(~toxic)), most_voters, least_gain))
     votes = np.zeros((len(toxic), len(voters)))
-    fires = np.isin(feature, voters)
-    votes[text[fires], np.searchsorted(voters, feature[fires])] = 1
+    for text, feature in _occurrences(texts, voters):
+        votes[text, np.searchsorted(voters, feature)] = 1
     weights, bias = _regress(votes, label_model(votes, toxic))
     return ToxicityModel(voters, weights, bias)
 
