@@ -6,12 +6,15 @@ after as many rounds as there are bins, each further round is sent whole to one
 fills its bins in a round or two, and bins agree as often as the sets are similar, with concentration bounds.
 
 Bands of bins then give candidates.  With 32 bands of 4 bins, two sets at the threshold of 0.8 share no band once in
-twenty million pairs.  Every link is confirmed on the full sets:
+twenty million pairs.  A pair whose sketches agree in less than 0.6 of their bins is not looked at further, which
+meets a linked pair about as rarely.  Every link is confirmed on the full sets:
 
 * documents with equal sets are one class, kept by its smallest id, so copies never meet each other;
-* in each band bucket every class is first compared with the smallest one only;
-* what the links so far leave apart, although it shares a bucket, is then compared inside the bucket, where an
-  inverted index of the sets counts what each has in common with all others.  No pairs are written out, and a large
+* each band bucket proposes its smallest class to all others, and every class is first compared with the one of
+  these whose sketch is most like its own;
+* what the links so far leave apart, although it shares a bucket, is then compared inside the bucket: first by
+  sketches, then, where these agree enough, by an inverted index of the sets that counts what each has in common with
+  all others.  Two sets that share several buckets meet in the first one only.  No pairs are written out, and a large
   bucket is cut into blocks of which every two meet in one task.
 
 A document without words has an empty set and is linked with nothing.  One with fewer words than a shingle has is a
@@ -36,6 +39,8 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 #: Sets in a part of a bucket; two parts meet in a task.
 BLOCK = 1000
+#: By how much the share of equal bins may fall short of the similarity asked for.
+SLACK = 0.2
 _EMPTY = np.uint64((1 << 64) - 1)
 _PLACES = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -75,12 +80,18 @@ def sketch(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def band_keys(bins: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each sketch."""
-    parts = bins.reshape(-1, BANDS, ROWS)
-    keys = np.zeros(parts.shape[:2], np.uint64)
-    for row in range(ROWS):
-        keys = mix(keys + parts[:, :, row] * _PLACES[row])
-    return mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    """Each band's bins, cut to 16 bits and joined to one number; together they are the whole sketch."""
+    return np.ascontiguousarray((bins & np.uint64(0xFFFF)).astype(np.uint16)).view(np.int64)
+
+
+def _bins(bands: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The 16-bit bins of a column of band keys, one row for each sketch."""
+    flat = bands.combine_chunks() if isinstance(bands, pa.ChunkedArray) else bands
+    return np.ascontiguousarray(flat.flatten().to_numpy()).view(np.uint16).reshape(-1, BINS)
+
+
+def _least_equal(percent: int) -> float:
+    return BINS * (percent / 100 - SLACK)
 
 
 def _signatures(texts: DataFrame, words: int) -> DataFrame:
@@ -135,6 +146,51 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """For each ``a`` of the pairs the ``b`` whose sketch is most like its own, if that allows the similarity."""
+    left = classes.select(F.col("class").alias("a"), F.col("bands").alias("of_a"))
+    right = classes.select(F.col("class").alias("b"), F.col("bands").alias("of_b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equal = (_bins(batch.column(2)) == _bins(batch.column(3))).sum(axis=1)
+            found = pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(equal, pa.int64())], names=["a", "b", "equal"])
+            yield found.filter(pa.array(equal >= _least_equal(percent)))
+
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+    return both.mapInArrow(compare, "a long, b long, equal long").groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
+
+
+def _in_blocks(apart: DataFrame) -> DataFrame:
+    """``band, class, component`` once for each two parts (``low``, ``high``) of its bucket that meet."""
+    sizes = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
+    facing = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = apart.join(sizes, "band").select("band", "class", "component", part.alias("part"), facing.alias("facing"))
+    return placed.select("band", "class", "component", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high"))
+
+
+def _alike_in_blocks(blocked: DataFrame, percent: int) -> DataFrame:
+    """The rows (``band, class, component``) whose sketch agrees enough with one of another component in the block.
+
+    Only the first bucket that two classes share counts.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        _, component = np.unique(block.column("component").to_numpy(), return_inverse=True)
+        bins = _bins(block.column("bands"))
+        keys, band = bins.view(np.int64), block.column("band")[0].as_py()
+        alike = np.zeros(len(bins), bool)
+        for i in np.flatnonzero(component != np.bincount(component).argmax()):
+            near = np.flatnonzero(((bins == bins[i]).sum(axis=1) >= _least_equal(percent)) & (component != component[i]))
+            near = near[keys[i][(keys[near] == keys[i]).argmax(axis=1)] == band]
+            alike[near] = True
+            alike[i] |= len(near) > 0
+        return block.select(["band", "class", "component"]).filter(pa.array(alike))
+
+    return blocked.groupBy("band", "low", "high").applyInArrow(compare, "band long, class long, component long").distinct()
+
+
 def _compare_blocks(apart: DataFrame, percent: int) -> DataFrame:
     """Links between components inside each block (``band, low, high``), one for each two components at most."""
 
@@ -182,24 +238,29 @@ def near_duplicates(
     classes = signed.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class"), F.first("bands").alias("bands"))
     classes = stored(classes, "classes")
     banded = classes.filter("class IS NOT NULL").select("class", "n_shingles", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("class").alias("centre"), F.count("*").alias("members")).filter("members > 1")
+    least = F.min(F.struct("class", "n_shingles"))
+    centres = banded.groupBy("band").agg(least.alias("least"), F.count("*").alias("members")).filter("members > 1")
+    centres = centres.select("band", F.col("least.class").alias("centre"), F.col("least.n_shingles").alias("centre_size"))
     buckets = stored(banded.join(centres, "band"), "buckets")
-    stars = stored(buckets.filter("class > centre").select(F.col("class").alias("a"), F.col("centre").alias("b")).distinct(), "stars")
-    involved = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
-    sets = stored(_sets(texts.join(involved, "doc_id", "left_semi"), words), "sets")
+    sized = 100 * F.least("n_shingles", "centre_size") >= percent * F.greatest("n_shingles", "centre_size")
+    stars = buckets.filter(F.col("class") > F.col("centre")).filter(sized)
+    stars = stars.select(F.col("class").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = stored(_promising(stars, classes, percent), "stars")
+
+    def sets_of(ids: DataFrame, name: str) -> DataFrame:
+        return stored(_sets(texts.join(ids.distinct(), "doc_id", "left_semi"), words), name)
+
+    sets = sets_of(stars.select(F.col("a").alias("doc_id")).union(stars.select("b")), "sets")
     links = stored(_confirm(stars, sets, percent), "links")
     labels = connected_components(links)
 
     placed = buckets.join(labels, buckets["class"] == labels.node, "left")
-    placed = placed.select("band", "class", "n_shingles", F.coalesce("component", "class").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    split = split.filter("low < high").select("band", F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"))
-    apart = stored(placed.join(split, "band"), "apart")
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    facing = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    blocked = apart.select("band", "class", "component", part.alias("part"), facing.alias("facing"))
-    blocked = blocked.select("band", "class", "component", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high"))
-    more = stored(_compare_blocks(blocked.join(sets.withColumnRenamed("doc_id", "class"), "class"), percent), "more-links")
+    placed = placed.select("band", "class", F.coalesce("component", "class").alias("component"))
+    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    apart = stored(placed.join(split.select("band"), "band"), "apart")
+    alike = stored(_alike_in_blocks(_in_blocks(apart).join(classes.select("class", "bands"), "class"), percent), "alike")
+    sets = sets_of(alike.select(F.col("class").alias("doc_id")), "sets-apart").withColumnRenamed("doc_id", "class")
+    more = stored(_compare_blocks(_in_blocks(alike).join(sets, "class"), percent), "more-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
