@@ -80,11 +80,12 @@ def test_reshape_matches_a_loop_over_the_wide_frame(spark, data_root):
 def test_clean_snapshots_round_trip_through_csv(spark, data_root, scratch):
     inputs = Inputs(spark, f"{data_root}/odd")
     clean = inputs.clean_files(newest_only=True)
-    # Made-up edge values for the test: trailing spaces, a comma, a quote and non-ASCII text in names.
-    edge = clean.limit(3).withColumn("company_name", F.lit('Ülkë, "Test" Holdings  ')).withColumn("watchlist", F.lit("desk-x/edge"))
+    # Made-up edge values for the test: trailing spaces, a comma, quotes, a line break and non-ASCII text in names.
+    edge = clean.limit(3).withColumn("company_name", F.lit('Ülkë, "Test"\nHoldings  ')).withColumn("watchlist", F.lit("desk-x/edge"))
     frame = clean.unionByName(edge)
-    snapshots.write_snapshots(snapshots.clean_snapshot_frame(frame), scratch, ["watchlist", "snapshot"])
-    back = snapshots.read_clean_snapshots(spark, scratch)
+    root = f"{scratch}/clean"
+    snapshots.write_snapshots(snapshots.clean_snapshot_frame(frame), root, ["watchlist", "snapshot"])
+    back = snapshots.read_clean_snapshots(spark, root)
     cols = ["watchlist", *[c for c in back.columns if c != "watchlist"]]
     assert frame.select(*cols).exceptAll(back.select(*cols)).count() == 0
     assert back.select(*cols).exceptAll(frame.select(*cols)).count() == 0

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import pathlib
+import os
 import datetime as dt
 
 import pytest
@@ -13,6 +16,7 @@ from tickerlake.operators import loading
 from tickerlake.plans import jobs, refresh
 from tickerlake.plans.datasets import Inputs
 from tickerlake.sources.warehouse import Table
+from tickerlake.streaming import refresh_stream
 
 
 def raw_rows(spark, rows):
@@ -111,3 +115,24 @@ def test_daily_run_reports_every_step(spark, data_root):
         assert 0 < written <= offered
     reports_run = {name for step, name in summary if step == "report"}
     assert reports_run == {"sector_performance", "top_bottom_movers", "volume_leaders", "sector_volatility", "company_trend"}
+
+
+def test_stream_takes_a_file_that_is_older_than_those_before(spark, scratch):
+    stamped = dt.datetime(2024, 1, 5, 9)
+    files = spark.createDataFrame(
+        [(1, "w/a", "prices_a.csv", dt.date(2024, 1, 5), stamped), (2, "w/a", "prices_b.csv", dt.date(2024, 1, 5), stamped)],
+        "file_id bigint, watchlist string, file_name string, run_date date, modified_at timestamp_ntz",
+    )
+    warehouse = refresh.Warehouse(spark, f"{scratch}/warehouse")
+    for file_id in (1, 2):
+        row = (file_id, "AAA.XJ", f"2024-01-0{file_id}", 1.0, 2.0, 0.5, 1.5, 10.0, 0.0, 0.0)
+        folder = f"{scratch}/landing/{file_id}"
+        spark.createDataFrame([row], refresh_stream.LANDED_SCHEMA).coalesce(1).write.parquet(folder)
+        for path in pathlib.Path(folder).glob("*.parquet"):
+            age = 10 * 86_400 * (file_id - 1)
+            os.utime(path, (time.time() - age, time.time() - age))
+        refresh_stream.ingest_raw(
+            spark, f"{scratch}/landing", files, warehouse, f"{scratch}/checkpoint", loaded_at=f"2024-02-0{file_id} 08:00:00"
+        )
+    found = {(r.trade_date.day, r.ingested_at) for r in warehouse.raw.read().collect()}
+    assert found == {(1, dt.datetime(2024, 2, 1, 8)), (2, dt.datetime(2024, 2, 2, 8))}

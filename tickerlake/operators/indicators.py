@@ -67,20 +67,36 @@ def moving_averages(raw: DataFrame) -> DataFrame:
     return framed.select("ticker", "trade_date", _moving_average(7).alias("ma_7_day"), _moving_average(30).alias("ma_30_day"))
 
 
+def complete_bars(raw: DataFrame) -> DataFrame:
+    """Rows with a date, all four prices and a volume."""
+    return raw.dropna(subset=["trade_date", *[f"{p}_cents" for p in _PRICES], "volume"])
+
+
+def split_adjusted_returns(raw: DataFrame, companies: DataFrame) -> DataFrame:
+    """Returns of every company-day as stored, and with the previous close divided by the day's split ratio.
+
+    ``raw`` holds one row per (ticker, trade_date).  A missing, zero or negative ratio counts as 1.
+    """
+    previous = F.lag("close_cents").over(series_window())
+    framed = complete_bars(raw).select("ticker", "trade_date", "close_cents", "stock_splits", previous.alias("previous"))
+    close = F.col("close_cents")
+    ratio = F.when(F.col("stock_splits") > 0, F.col("stock_splits")).otherwise(F.lit(1))
+    adjusted = round_div((close * ratio - F.col("previous")) * F.lit(100), F.col("previous"), 4, T.DecimalType(30, 4))
+    return framed.join(companies.select("ticker"), "ticker").select(
+        "ticker",
+        "trade_date",
+        "stock_splits",
+        return_pct(close, F.col("previous")).alias("daily_return_pct"),
+        adjusted.alias("adjusted_return_pct"),
+    )
+
+
 def one_bar_per_key(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one complete bar per key: the smallest close, then volume (then open, high, low).
 
     A ``groupBy`` with ``min`` of a struct: Spark combines map-side before the shuffle, so repeated copies of
     a hot ticker's bar collapse before they move.
     """
-    complete = raw.where(
-        F.col("trade_date").isNotNull()
-        & F.col("open_cents").isNotNull()
-        & F.col("high_cents").isNotNull()
-        & F.col("low_cents").isNotNull()
-        & F.col("close_cents").isNotNull()
-        & F.col("volume").isNotNull()
-    )
     best = F.min(
         F.struct(
             F.col("close_cents").alias("close"),
@@ -90,7 +106,7 @@ def one_bar_per_key(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.col("low_cents").alias("low"),
         )
     ).alias("b")
-    return complete.groupBy(*keys).agg(best).select(
+    return complete_bars(raw).groupBy(*keys).agg(best).select(
         *keys,
         *[F.col(f"b.{p}").alias(f"{p}_cents") for p in _PRICES],
         F.col("b.volume").alias("volume"),
@@ -111,14 +127,7 @@ def company_days(
     """
     keys = [*per, "ticker", "trade_date"]
     if keys_unique:
-        picked = raw.where(
-            F.col("trade_date").isNotNull()
-            & F.col("open_cents").isNotNull()
-            & F.col("high_cents").isNotNull()
-            & F.col("low_cents").isNotNull()
-            & F.col("close_cents").isNotNull()
-            & F.col("volume").isNotNull()
-        ).select(*keys, *[f"{p}_cents" for p in _PRICES], "volume")
+        picked = complete_bars(raw).select(*keys, *[f"{p}_cents" for p in _PRICES], "volume")
     else:
         picked = one_bar_per_key(raw, keys)
     close = F.col("close_cents")

@@ -8,7 +8,7 @@ key, so it is an ordinary partially aggregated ``groupBy`` on the bar's key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
@@ -97,6 +97,58 @@ def bar_revisions(valid: DataFrame) -> DataFrame:
     )
 
 
+def version_history(valid: DataFrame) -> DataFrame:
+    """Every version of every bar and the time it was current, so that past days can be seen as known then.
+
+    Within a file the smallest close, then volume, open, high, low, dividends and splits speaks for a bar.  A
+    version lasts from its first file until a file brings other values; a file without the bar ends none.
+    """
+    order = ("close_cents", "volume", "open_cents", "high_cents", "low_cents", "dividends", "stock_splits")
+    per_file = valid.groupBy("ticker", "trade_date", "snap_key").agg(F.min(F.struct(*order)).alias("bar"))
+    files = Window.partitionBy("ticker", "trade_date").orderBy("snap_key")
+    changed = per_file.withColumn("changed", (~F.col("bar").eqNullSafe(F.lag("bar").over(files))).cast("long"))
+    numbered = changed.withColumn("version", F.sum("changed").over(files.rowsBetween(Window.unboundedPreceding, 0)))
+    versions = numbered.groupBy("ticker", "trade_date", "version").agg(
+        F.min("snap_key").alias("first"), F.count(F.lit(1)).alias("files"), F.min("bar").alias("bar")
+    )
+    later = Window.partitionBy("ticker", "trade_date").orderBy("version")
+    return versions.select(
+        "ticker",
+        "trade_date",
+        "version",
+        F.col("first.file_id").alias("first_file_id"),
+        F.col("first.modified_at").alias("valid_from"),
+        F.lead("first.modified_at").over(later).alias("valid_to"),
+        "files",
+        *[F.col(f"bar.{c}").alias(c) for c in _VALUES],
+    )
+
+
+def with_latest_values(raw: DataFrame, valid: DataFrame) -> DataFrame:
+    """The raw table as if every bar had taken the prices and volume of its latest landed version."""
+    corrected = (*schemas.RAW_PRICE_COLUMNS, "volume")
+    latest = latest_versions(valid).select(*schemas.RAW_KEY, *[F.col(c).alias(f"latest_{c}") for c in corrected])
+    restated = {c: F.coalesce(f"latest_{c}", c) for c in corrected}
+    return raw.join(latest, list(schemas.RAW_KEY), "left").withColumns(restated).select(*schemas.RAW_COLUMNS)
+
+
+def changed_company_days(stored: DataFrame, restated: DataFrame) -> DataFrame:
+    """Company-days whose close, volume, return or averages differ, with both sides' values."""
+    compared = {
+        "close": "close_rands", "volume": "volume", "return": "daily_return_pct", "ma_7_day": "ma_7_day", "ma_30_day": "ma_30_day"
+    }
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*schemas.COMPANY_KEY, *[F.col(c).alias(f"{name}_{short}") for short, c in compared.items()])
+
+    both = side(stored, "stored").join(side(restated, "restated"), list(schemas.COMPANY_KEY))
+    same = F.lit(True)
+    for short in compared:
+        same = same & F.col(f"stored_{short}").eqNullSafe(F.col(f"restated_{short}"))
+    values = [f"{name}_{short}" for short in compared for name in ("stored", "restated")]
+    return both.where(~same).select(*schemas.COMPANY_KEY, *values)
+
+
 def stale_stored_bars(stored: DataFrame, valid: DataFrame) -> DataFrame:
     """Stored bars whose prices or volume differ from the newest landed version of the same bar."""
     latest = latest_versions(valid)

@@ -3,7 +3,7 @@
 Steps, in order:
 
 1. reshape the wide vendor downloads into long raw snapshots and write one ``prices_<day>.csv`` per fetch
-   day (a later download of the same day replaces that day's snapshot);
+   day (the last download of the day that has rows);
 2. load each watch list's newest landed snapshot into the raw table (invalid rows quarantined);
 3. clean the same snapshots and load them into company_daily (first file per key wins);
 4. roll the stored company rows up into sector_daily (sector-days already stored are kept);
@@ -27,7 +27,7 @@ def run(inputs: Inputs, root: str, trend_ticker: str, run_id: str | None = None)
     spark: SparkSession = inputs.spark
     summary: list[tuple[str, str, int, int]] = []
 
-    raw_snapshots = wide.snapshot_per_day(inputs.wide_downloads)
+    raw_snapshots = snapshots.raw_snapshot_frame(wide.snapshot_per_day(inputs.wide_downloads))
     snapshots.write_snapshots(raw_snapshots, f"{root}/snapshots/raw", ["snapshot"])
     written = snapshots.read_raw_snapshots(spark, f"{root}/snapshots/raw").count()
     summary.append(("reshape", "raw_snapshots", written, written))

@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 DEFAULT_TREND_TICKER = "CWZJ.XJ"
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> Inputs:
-    return Inputs(spark, tables_dir)
+def _inputs(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> Inputs:
+    """The input tables; rows inserted into the raw table are stamped with ``loaded_at``."""
+    return Inputs(spark, tables_dir, conform.load_time(loaded_at) if loaded_at else None)
 
 
 # ---------------------------------------------------------------- conformance and quality
@@ -136,6 +137,11 @@ def corporate_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.corporate_actions(_inputs(spark, tables_dir).raw_table)
 
 
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every bar with the time it was current, for backtests on prices as known then."""
+    return revisions.version_history(_inputs(spark, tables_dir).valid)
+
+
 def approx_distinct_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.count_distinct_per_day(_inputs(spark, tables_dir).valid)
 
@@ -160,15 +166,21 @@ def moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.moving_averages(_inputs(spark, tables_dir).stored_bars)
 
 
+def split_adjusted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily returns with splits applied to the previous close, beside the unadjusted ones of the reports."""
+    inputs = _inputs(spark, tables_dir)
+    return indicators.split_adjusted_returns(inputs.raw_table, inputs.companies)
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 
-def merge_landed_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_landed_into_raw(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
     """Stored raw table plus every valid landed bar whose key is not stored yet; first write wins.
 
     Invalid landed rows go to the quarantine table with their file id.
     """
-    inputs = _inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables_dir, loaded_at)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "merge"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
     checked = conform.check_bars(inputs.landed_bars, inputs.catalog, inputs.ingested_at)
@@ -176,9 +188,9 @@ def merge_landed_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_rows(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
     """Stored raw rows plus every valid landed row appended by column name, repeats kept, no key check."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables_dir, loaded_at)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "append"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
     valid = inputs.valid.select(*schemas.RAW_COLUMNS)
@@ -187,9 +199,9 @@ def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def load_raw_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_raw_daily_prices(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
     """Each watch list's newest snapshot loaded into the raw table in quarantine mode."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _inputs(spark, tables_dir, loaded_at)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "load-raw"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
     refresh.load_raw(warehouse, refresh.newest_checked(inputs), "load", strict=False)
@@ -222,9 +234,25 @@ def aggregate_sector_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.sector.read()
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows offered, inserted and skipped per table by one refresh over each watch list's newest file."""
+def restate_corrected_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the analytics tables as the vendor's latest corrections give them; return the company-days that change.
+
+    The raw table keeps what was stored first.
+    """
     inputs = _inputs(spark, tables_dir)
+    warehouse = refresh.Warehouse(spark, new_output_dir(spark, "restate"))
+    warehouse.raw.write_load(inputs.raw_table, "merge")
+    raw = warehouse.raw.read()
+    restated = revisions.with_latest_values(raw, inputs.valid)
+    warehouse.company.append(indicators.company_days(restated, inputs.companies, keys_unique=True), "restated")
+    warehouse.sector.append(sectors.sector_days(warehouse.company.read()), "restated")
+    stored = indicators.company_days(raw, inputs.companies, keys_unique=True)
+    return revisions.changed_company_days(stored, warehouse.company.read())
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
+    """Rows offered, inserted and skipped per table by one refresh over each watch list's newest file."""
+    inputs = _inputs(spark, tables_dir, loaded_at)
     warehouse = refresh.Warehouse(spark, new_output_dir(spark, "refresh"))
     refresh.seed_raw(warehouse, inputs.stored_bars)
     return refresh.results_frame(spark, refresh.incremental_refresh(inputs, warehouse))
@@ -241,13 +269,12 @@ def clean_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = _inputs(spark, tables_dir)
     root = new_output_dir(spark, "clean")
-    clean = inputs.clean_files(newest_only=True).drop("snap_key")
+    inputs.clean_files(newest_only=True).drop("snap_key").write.parquet(f"{root}/rows")
+    clean = spark.read.parquet(f"{root}/rows")
     snapshots.write_snapshots(snapshots.clean_snapshot_frame(clean), f"{root}/snapshots", ["watchlist", "snapshot"])
     newest_rows = inputs.landed_bars.join(landing.newest_files(inputs.landed_files).select("file_id"), "file_id", "left_semi")
-    unmapped = audits.unmapped_tickers(newest_rows, inputs.listings)
-    incomplete = audits.incomplete_bars(newest_rows, inputs.companies)
-    unmapped.write.mode("overwrite").parquet(f"{root}/reports/unmapped_tickers")
-    incomplete.write.mode("overwrite").parquet(f"{root}/reports/incomplete_bars")
+    audits.unmapped_tickers(newest_rows, inputs.listings).write.parquet(f"{root}/reports/unmapped_tickers")
+    audits.incomplete_bars(newest_rows, inputs.companies).write.parquet(f"{root}/reports/incomplete_bars")
     log.info("clean snapshots, unmapped tickers and incomplete-bar counts written under %s", root)
     return clean
 
@@ -262,20 +289,27 @@ def clean_snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reshape_wide_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide vendor downloads reshaped to long rows; each fetch day's latest download is written as its
-    raw snapshot prices_<yyyy-MM-dd>.csv."""
-    downloads = _inputs(spark, tables_dir).wide_downloads
+    """Wide vendor downloads reshaped to long rows; each fetch day's last download with rows is written as its
+    raw snapshot prices_<yyyy-MM-dd>.csv, next to the tickers that downloads dropped or never had."""
+    inputs = _inputs(spark, tables_dir)
+    downloads = inputs.wide_downloads
     root = new_output_dir(spark, "raw-snapshots")
-    snapshots.write_snapshots(wide.snapshot_per_day(downloads), f"{root}/snapshots", ["snapshot"])
-    wide.dead_tickers(downloads).write.mode("overwrite").parquet(f"{root}/reports/dropped_tickers")
-    log.info(
-        "raw snapshots written to %s; %d ticker columns dropped for lack of any close",
-        root,
-        spark.read.parquet(f"{root}/reports/dropped_tickers").count(),
-    )
+    days = snapshots.raw_snapshot_frame(wide.snapshot_per_day(downloads))
+    snapshots.write_snapshots(days, f"{root}/snapshots", ["snapshot"])
+    wide.dead_tickers(downloads).write.parquet(f"{root}/reports/dropped_tickers")
+    wide.absent_tickers(downloads, inputs.listings).write.parquet(f"{root}/reports/absent_tickers")
+    log.info("raw snapshots, dropped and absent tickers written under %s", root)
     return wide.reshape(downloads)
 
 
+def raw_snapshot_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide downloads written as raw CSV snapshots and read back by header name under the raw table's names."""
+    root = new_output_dir(spark, "raw-roundtrip")
+    days = wide.snapshot_per_day(_inputs(spark, tables_dir).wide_downloads)
+    snapshots.write_snapshots(snapshots.raw_snapshot_frame(days), root, ["snapshot"])
+    return snapshots.read_raw_snapshots(spark, root)
+
+
 # ---------------------------------------------------------------- replay
 
 
@@ -338,6 +372,25 @@ def company_trend(
     return reports.company_trend(_inputs(spark, tables_dir).company_daily, ticker, days)
 
 
+def sector_drawdown(spark: SparkSession, tables_dir: str, days: int = 90, as_of=None) -> DataFrame:
+    return reports.sector_drawdown(_inputs(spark, tables_dir).sector_daily, days, as_of)
+
+
+def weekly_sector_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_sector_drivers(_inputs(spark, tables_dir).company_daily)
+
+
+def reports_as_of(
+    spark: SparkSession, tables_dir: str, as_of: str = "2024-06-28", ticker: str = DEFAULT_TREND_TICKER
+) -> DataFrame:
+    """The five reports of a past date in one table, over analytics tables that are built and stored once."""
+    inputs = _inputs(spark, tables_dir)
+    warehouse = refresh.Warehouse(spark, new_output_dir(spark, "reports-as-of"))
+    warehouse.company.append(inputs.company_daily, "rebuild")
+    warehouse.sector.append(sectors.sector_days(warehouse.company.read()), "rebuild")
+    return reports.reports_as_of(warehouse.company.read(), warehouse.sector.read(), ticker, as_of)
+
+
 def approx_return_quantiles(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Approximate 1st, 5th, 50th, 95th and 99th percentiles of daily returns per sector over the trailing
     range, with the exact count; each percentile is a value of the sector's returns."""
@@ -350,7 +403,7 @@ def approx_return_quantiles(spark: SparkSession, tables_dir: str, days: int = 30
 # ---------------------------------------------------------------- the daily run
 
 
-def daily_run(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TREND_TICKER) -> DataFrame:
+def daily_run(spark: SparkSession, tables_dir: str, ticker: str = DEFAULT_TREND_TICKER, loaded_at: str | None = None) -> DataFrame:
     """Reshape downloads, refresh the warehouse from the newest snapshots, answer the five reports; returns
     what each step read and wrote."""
-    return daily.run(_inputs(spark, tables_dir), new_output_dir(spark, "daily"), ticker)
+    return daily.run(_inputs(spark, tables_dir, loaded_at), new_output_dir(spark, "daily"), ticker)

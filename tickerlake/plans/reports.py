@@ -13,6 +13,7 @@ range covers it, then re-aggregated, so the work grows with the number of rows t
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -312,3 +313,92 @@ def company_trend(
         F.col("daily_return_pct").cast("double").alias("daily_return_pct"),
         "volume",
     ).orderBy("trade_date")
+
+
+# ---------------------------------------------------------------- drawdown and weekly moves
+
+
+def sector_drawdown(sector_daily: DataFrame, days: int = 90, as_of: dt.date | str | None = None) -> DataFrame:
+    """Per sector the largest fall of its cumulative return index from an earlier peak in the trailing range.
+
+    The index starts at 1; a missing return leaves it unchanged.  ``peak_date`` is NULL when the fall is measured
+    from the start, and both dates are when the index never falls.
+    """
+    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.lit(1.0) + F.coalesce(F.col("avg_daily_return_pct").cast("double"), F.lit(0.0)) / 100
+    index = trailing(sector_daily, days, as_of).select("sector", "trade_date", F.product(growth).over(so_far).alias("index"))
+    highest = F.max(F.struct("index", (-_day_number()).alias("earliest"))).over(so_far)
+    peaks = index.withColumn("peak", highest).withColumn("from_start", F.col("peak.index") <= 1)
+    fall = 1 - F.col("index") / F.greatest(F.lit(1.0), "peak.index")
+    peak_date = F.when(~F.col("from_start"), F.date_from_unix_date(-F.col("peak.earliest")))
+    deepest = F.max(F.struct(fall.alias("fall"), (-_day_number()).alias("day"), peak_date.alias("peak_date"))).alias("d")
+    fell = F.col("d.fall") > 0
+    return peaks.groupBy("sector").agg(deepest).select(
+        "sector",
+        (F.col("d.fall") * 100).alias("max_drawdown_pct"),
+        F.when(fell, F.col("d.peak_date")).alias("peak_date"),
+        F.when(fell, F.date_from_unix_date(-F.col("d.day"))).alias("trough_date"),
+    )
+
+
+def weekly_sector_drivers(company_daily: DataFrame) -> DataFrame:
+    """Each week's sectors ranked by the mean move of their companies, with the best and the worst of these.
+
+    A company moves from its last close before the week to its last close in it; weeks start on Monday.
+    """
+    week = F.trunc("trade_date", "week").alias("week_start")
+    closes = company_daily.groupBy("ticker", "sector", week).agg(F.max_by("close_rands", "trade_date").alias("close"))
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("week_start"))
+    moves = closes.withColumn("before", before).select(
+        "week_start",
+        "sector",
+        "ticker",
+        round_div((F.col("close") - F.col("before")) * 100, F.col("before"), 4, T.DecimalType(20, 4)).alias("move"),
+    )
+    per = moves.where("move IS NOT NULL").groupBy("week_start", "sector").agg(
+        F.count("move").alias("companies"),
+        F.sum("move").alias("total"),
+        F.min(F.struct((-F.col("move")).alias("fall"), "ticker")).alias("lead"),
+        F.min(F.struct("move", "ticker")).alias("lag"),
+    )
+    total, companies = F.col("total"), F.col("companies")
+    return per.select(
+        "week_start",
+        "sector",
+        "companies",
+        round_div(total, companies, 4, T.DecimalType(20, 4)).alias("avg_return_pct"),
+        _rank_desc_nulls_first(_mean(total, companies), ["week_start"]).alias("performance_rank"),
+        F.col("lead.ticker").alias("lead_ticker"),
+        (-F.col("lead.fall")).cast(T.DecimalType(20, 4)).alias("lead_return_pct"),
+        F.col("lag.ticker").alias("lag_ticker"),
+        F.col("lag.move").alias("lag_return_pct"),
+    )
+
+
+# ---------------------------------------------------------------- all reports of one day
+
+
+def reports_as_of(company_daily: DataFrame, sector_daily: DataFrame, ticker: str, as_of: dt.date | str) -> DataFrame:
+    """The five reports as they read on ``as_of``, one row for each of their rows."""
+
+    def rows(report: str, found: DataFrame, name: str, position: Column, value: str, **columns: Column) -> DataFrame:
+        return found.select(
+            F.lit(report).alias("report"),
+            columns.get("side", F.lit("")).alias("side"),
+            columns.get("trade_date", F.lit(as_of).cast("date")).alias("trade_date"),
+            F.col(name).alias("name"),
+            position.cast("bigint").alias("position"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    # These two windows order at most ten rows and one ticker's trailing days.
+    spike_place = F.row_number().over(Window.orderBy(F.col("volume_spike_multiplier").desc(), "ticker"))
+    day_place = F.row_number().over(Window.orderBy("trade_date"))
+    answers = [
+        rows("sector_performance", sector_performance(sector_daily, as_of=as_of), "sector", F.col("performance_rank"), "avg_weekly_return_pct"),
+        rows("top_bottom_movers", top_bottom_movers(company_daily, as_of=as_of), "ticker", F.col("movement_rank"), "daily_return_pct", side=F.col("movement_type")),
+        rows("volume_leaders", volume_leaders(company_daily, as_of=as_of), "ticker", spike_place, "volume_spike_multiplier"),
+        rows("sector_volatility", sector_volatility(company_daily, as_of=as_of), "sector", F.col("volatility_rank"), "return_volatility_stddev"),
+        rows("company_trend", company_trend(company_daily, ticker, as_of=as_of), "ticker", day_place, "close_rands", trade_date=F.col("trade_date")),
+    ]
+    return functools.reduce(DataFrame.unionByName, answers)
