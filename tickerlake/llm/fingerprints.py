@@ -99,9 +99,12 @@ def with_edited_texts(documents: DataFrame, id_col: str = "doc_id", text_col: st
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     order = neighbours(texts.select("doc_id").filter("doc_id IS NOT NULL").distinct())
     texts = texts.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("text").alias("text"))
-    given = order.join(texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text")), "next_id")
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) AS int))"), F.substring("next_text", F.lit(1), half))
+    # Only as much of the next text as is needed moves on to the document that takes it.
+    wanted = order.join(texts.select("doc_id", half.alias("half")), "doc_id")
+    following = texts.select(F.col("doc_id").alias("next_id"), F.col("text").alias("next_text"))
+    given = wanted.join(following, "next_id").select("doc_id", "next_id", F.expr("left(next_text, half)").alias("given"))
+    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) AS int))"), F.col("given"))
     return texts.join(given, "doc_id").select("doc_id", "next_id", "text", edited.alias("edited"))
 
 
