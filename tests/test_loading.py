@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import time
-import pathlib
-import os
 import datetime as dt
+import os
+import pathlib
+import time
 
 import pytest
 from compare import d
