@@ -83,7 +83,7 @@ def test_hot_keys_are_matched_by_window_hashes(corpus, monkeypatch):
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_words_encode_as_the_library_does(path, corpus):
     words = WordTokenizer(path)
-    odd_texts = ["a  b", " \n a", "it's X'S", "é́ x", "a\x1cb \x1cc", "<|endoftext|> x", "a b", "١٢ ²³", "İ ΑΣ"]
+    odd_texts = ["a  b", " \n a", "it's X'S", "é́ x", "a\x1cb \x1cc", "<|endoftext|> x", "a b", "١٢ ²³", "İ ΑΣ", "in İstanbul", "a xİy, İ"]
     for text in [*texts_of(corpus).values(), *odd_texts]:
         assert words.encode(text).tolist() == words.library.encode(text, add_special_tokens=False).ids
 

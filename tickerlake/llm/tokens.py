@@ -16,7 +16,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Composed Latin letters, each of which is normalised on its own, then nothing or a tail that starts with punctuation.
-WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([,.;:!?|)\"*#$%&]\S*)?")
+#: The capital dotted I is left out: in lower case it is a letter and a mark, between which a word can split.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([,.;:!?|)\"*#$%&]\S*)?")
 
 
 class WordTokenizer:
