@@ -82,10 +82,11 @@ def test_hot_keys_are_matched_by_window_hashes(corpus, monkeypatch):
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_words_encode_as_the_library_does(path, corpus):
-    words = WordTokenizer(path)
-    odd_texts = ["a  b", " \n a", "it's X'S", "é́ x", "a\x1cb \x1cc", "<|endoftext|> x", "a b", "١٢ ²³", "İ ΑΣ", "in İstanbul", "a xİy, İ"]
+    words, library = WordTokenizer(path), Tokenizer.from_file(path)
+    odd_texts = ["a  b", " \n a", "it's X'S", "é́ x", "a\x1cb \x1cc", "a b", "١٢ ²³", "İ ΑΣ", "in İstanbul", "a xİy, İ"]
+    odd_texts += ["<|endoftext|> x", "see <|endoftext|> x", "a<|startoftext|>b", "see <|ENDOFTEXT|> x"]
     for text in [*texts_of(corpus).values(), *odd_texts]:
-        assert words.encode(text).tolist() == words.library.encode(text, add_special_tokens=False).ids
+        assert words.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_round_trip(spark, corpus, scratch):

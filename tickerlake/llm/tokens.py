@@ -3,7 +3,8 @@
 Byte-pair encoding is slow and words repeat, so the ids of each word are remembered.  Everything goes through the
 tokenizer's own normaliser, word splitter and model.  It has to be one that splits words at white space and between
 letters and punctuation, as byte-level and word-end vocabularies do.  Texts in which white space meets a space can
-split differently as a whole than piece by piece; they are encoded as a whole.
+split differently as a whole than piece by piece; they are encoded as a whole.  So are texts that spell an added token,
+such as an end mark, which the library gives that token's own id.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ class WordTokenizer:
 
     def __init__(self, path: str, most: int = 900_000) -> None:
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        #: Texts with one of these are encoded as a whole; that is every text if a token is looked for in normalised text.
+        self.added = ["" if token.normalized else token.content for token in self.library.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.kind.itemsize == 2 else "I"
         self.most = most
@@ -42,12 +44,16 @@ class WordTokenizer:
         for known in (self.pieces, self.words, self.tails):
             if len(known) > self.most:
                 known.clear()
+        if any(token in text for token in self.added):
+            return self.encode_whole(text)
         first, *rest = text.split(" ")
         try:
-            ids = b"".join([self.encode_anything(first), *map(self.pieces.__getitem__, rest)])
+            return np.frombuffer(b"".join([self.encode_anything(first), *map(self.pieces.__getitem__, rest)]), self.kind)
         except TypeError:
-            ids = array(self.code, self.library.encode(text, add_special_tokens=False).ids).tobytes()
-        return np.frombuffer(ids, self.kind)
+            return self.encode_whole(text)
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind)
 
     def split(self, text: str) -> list[str]:
         """The words of the text as the model takes them."""
