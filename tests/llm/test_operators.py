@@ -116,6 +116,28 @@ def test_packing_loses_no_token(corpus):
         assert end <= 64 and end & (end - 1) == 0
 
 
+def test_packing_brings_like_texts_together_from_the_whole_corpus(spark):
+    pick = np.random.default_rng(5)
+    drawn = [pick.choice(900, 10, replace=False) + 100 for _ in range(4000)]
+    drawn += [numbers[::-1] for numbers in drawn]  # far apart in the table, but with the same words
+    rows = [(i, " ".join(map(str, numbers))) for i, numbers in enumerate(drawn)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = defaultdict(set)
+    for piece in packing.pack_documents(documents, BYTES, end_id=0, window=32).collect():
+        found[piece.doc_id].add(piece.sequence_id)
+    assert sum(bool(found[i] & found[i + 4000]) for i in range(4000)) > 1500
+
+
+def test_packing_spreads_rows_that_repeat_a_document(spark):
+    pick = np.random.default_rng(6)
+    rows = [(i, " ".join(map(str, pick.integers(100, 999, 10)))) for i in range(300)] * 3
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    held = defaultdict(list)
+    for piece in packing.pack_documents(documents, BYTES, end_id=0, window=64).collect():
+        held[piece.sequence_id].append(piece.doc_id)
+    assert sum(len(ids) > len(set(ids)) for ids in held.values()) < len(held) / 10
+
+
 def test_fingerprints_add_up_and_show_edits(corpus):
     two = corpus.sparkSession.createDataFrame([(1, "a b c\nd e"), (2, "d e\na b c"), (3, "a b c"), (4, "d e")], "doc_id long, text string")
     made = {r.doc_id: r.sums for r in fingerprints.fingerprint_texts(two, ["doc_id"]).collect()}

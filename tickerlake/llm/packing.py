@@ -1,14 +1,19 @@
 """Pack documents into training sequences so that each sequence holds texts with words in common.
 
+Documents are first sorted by content over the whole corpus, so that those with telling terms in common stand close
+together wherever they were stored.  The sort key is a weighted min-hash: two documents agree in it about as often as the
+rare terms of one are also those of the other.
+
 A document longer than the window fills whole sequences with itself; only its remainder has to share.  Remainders are
-packed shard by shard: a shard is an inverted index in memory over a few thousand documents, scored by BM25 with
+packed shard by shard in that order: a shard is an inverted index in memory over a few thousand documents, scored by BM25 with
 document frequencies from the whole corpus.  The longest remainder seeds a sequence, its best unused neighbours fill
 the window, the last of them is cut to fit, and what is left of it stays in the index.  What no longer fills a window
 moves on to the next shard of the same task, and at a task's end into sequences whose lengths are powers of two, which
 need no padding.
 
 Terms are token ids, so their number is bounded by the vocabulary.  Every token lies in exactly one piece.  A null
-text counts as empty: its end id alone is packed.  Rows that repeat a ``doc_id`` are packed like any others.
+text counts as empty: its end id alone is packed.  Rows that repeat a ``doc_id`` are all packed, but share a sequence only
+where nothing else is left to fill it.
 """
 
 from __future__ import annotations
@@ -26,7 +31,11 @@ from tickerlake.llm.tokens import tokenizer
 from tickerlake.session import new_output_dir
 
 SHARD_DOCUMENTS = 2000
+#: Terms of a shard whose scores are kept for all of its documents, since most of them hold the term.
+COMMON_TERMS = 2000
 K1, B = 1.2, 0.75
+#: Min-hashes in the sort key; each orders the documents that agree in those before it.
+KEY_TERMS = 3
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Pieces handed to Spark at once.
 BATCH = 2000
@@ -103,6 +112,28 @@ def document_frequencies(encoded: DataFrame, kind: np.dtype, terms: int) -> tupl
     return int(total[terms]), total[:terms]
 
 
+def sort_by_content(encoded: DataFrame, kind: np.dtype, weights: np.ndarray, frequencies: np.ndarray) -> DataFrame:
+    """The documents in an order in which those with rare terms in common are neighbours."""
+    # The term that wins a race is drawn in proportion to its weight, and is the same in all documents that hold it.
+    races = np.random.default_rng(0).exponential(size=(KEY_TERMS, len(weights))) / weights
+    races[:, frequencies < 2] = np.inf  # leads to no other document
+    races = races.astype(np.float32)
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            keys = []
+            for ids in batch.column(1):
+                ids = np.frombuffer(ids.as_buffer(), kind)
+                # The row's place comes last, so that many equal documents can be dealt to several tasks.
+                keys.append(ids[races[:, ids].argmin(axis=1)].astype(">u4").tobytes() + place.to_bytes(8, "big"))
+                place += 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.binary())], names=["doc_id", "ids", "key"])
+
+    keyed = encoded.mapInArrow(add_keys, "doc_id long, ids binary, key binary")
+    return keyed.repartitionByRange("key").sortWithinPartitions("key").select("doc_id", "ids")
+
+
 def _pack_shard(pool: list[Remainder], weights: np.ndarray, mean_length: float, window: int, out: _Sequences) -> list[Remainder]:
     """Fill sequences from the pool as long as it can fill one; returns what is left."""
     sizes = np.array([len(rest.terms) for rest in pool])
@@ -113,26 +144,42 @@ def _pack_shard(pool: list[Remainder], weights: np.ndarray, mean_length: float,
     order = np.argsort(terms, kind="stable")
     owners, scores = owners[order], scores[order]
     starts = np.searchsorted(terms[order], np.arange(len(weights) + 1))
+    lengths = np.diff(starts)
+    common = np.argsort(-lengths, kind="stable")[:COMMON_TERMS]
+    common = common[lengths[common] > len(pool) / 100]
+    row = np.full(len(weights), -1)
+    row[common] = np.arange(len(common))
+    table = np.zeros((len(common), len(pool)), np.float32)
+    rows = np.repeat(row, lengths)
+    table[rows[rows >= 0], owners[rows >= 0]] = scores[rows >= 0]
     left = np.array([len(rest.ids) for rest in pool])
     total = int(left.sum())
+    known: dict[int, int] = {}
+    document = np.array([i if rest.doc_id is None else known.setdefault(rest.doc_id, i) for i, rest in enumerate(pool)])
+    repeated = bool((document != np.arange(len(pool))).any())
     for seed in np.argsort(-left, kind="stable"):
         if total < window:
             break
         if not left[seed]:
             continue
-        first, last = starts[pool[seed].terms], starts[pool[seed].terms + 1]
-        length = last - first
+        rows = row[pool[seed].terms]
+        rare = pool[seed].terms[rows < 0]
+        first, length = starts[rare], lengths[rare]
         at = np.repeat(first - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-        near = np.bincount(owners[at], scores[at], len(pool))
+        near = np.bincount(owners[at], scores[at], len(pool)) + table[rows[rows >= 0]].sum(axis=0)
         near[seed] = np.inf
-        for other in np.argsort(-near, kind="stable"):
-            if left[other]:
-                taken = min(int(left[other]), window - out.offset)
-                out.add(pool[other], taken)
-                left[other] -= taken
-                total -= taken
-                if out.offset == window:
-                    break
+        unused = np.flatnonzero(left)
+        nearest = unused[np.argsort(-near[unused], kind="stable")]
+        if repeated:  # a document's further rows come after all other documents
+            once = np.sort(np.unique(document[nearest], return_index=True)[1])
+            nearest = np.concatenate([nearest[once], np.delete(nearest, once)])
+        for other in nearest:
+            taken = min(int(left[other]), window - out.offset)
+            out.add(pool[other], taken)
+            left[other] -= taken
+            total -= taken
+            if out.offset == window:
+                break
         out.close()
     return [rest for rest in pool if len(rest.ids)]
 
@@ -178,4 +225,4 @@ def pack_documents(
             out.close()
         yield from out.batches(1)
 
-    return encoded.mapInArrow(pack, PIECES)
+    return sort_by_content(encoded, kind, weights, frequencies).mapInArrow(pack, PIECES)
