@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import (
+    alignment,
+    byte_pairs,
     exact_duplicates,
     fingerprints,
     language,
+    lexical_search,
     licenses,
     mixing,
     near_duplicates,
@@ -113,3 +116,25 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
     checked = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checked, "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common their links are in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document by a rank file, decode the ids, and give a digest of both."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, tables, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents of the corpus that rank highest for each benchmark item."""
+    return lexical_search.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), most=50)
