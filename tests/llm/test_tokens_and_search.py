@@ -73,6 +73,7 @@ def test_runs_merge_into_counts_of_the_whole_corpus():
     """Two runs of three documents in one task, as the heap merge sees them."""
     known = alignment.Aligner(BYTES, PIECES)
     rows = []
+    known.learn(["cat", "dog", "the"])
     for run, texts in enumerate([["the cat", "the"], ["the the dog"]]):
         words = [alignment.array("I", [known.words[w] for w in text.split(" ")]) for text in texts]
         for batch in alignment._finish_run(run, list(range(len(texts))), words, known):
@@ -86,7 +87,7 @@ def test_runs_merge_into_counts_of_the_whole_corpus():
         table = alignment.pa.Table.from_pylist(part)
         for row, back in zip(part, alignment._merge_runs(table).column("data")):
             pairs, counts = alignment.unpack(row["data"]).column("pair"), alignment.unpack(back.as_py()).column("found")
-            found.update({(row["run"], known.a.library.id_to_token(p >> 24 & 0xFFFFFF)): c for p, c in zip(pairs.to_pylist(), counts.to_pylist())})
+            found.update({(row["run"], known.a.id_to_token(p >> 24 & 0xFFFFFF)): c for p, c in zip(pairs.to_pylist(), counts.to_pylist())})
     assert found[0, "Ġthe"] == found[1, "Ġthe"] == 7 and found[0, "Ġcat"] == 3  # twice the documents, and 1 for the highest
 
 

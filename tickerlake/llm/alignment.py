@@ -24,7 +24,7 @@ import heapq
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +32,16 @@ import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tickerlake.llm.byte_pairs import AFTER_SIGN
-from tickerlake.llm.tokens import WordTokenizer
+from tickerlake.llm.byte_pairs import AFTER_SIGN, portions
 from tickerlake.session import new_output_dir
 
 PARTITIONS = 256
-RUN_WORDS = 3_000_000
-MOST_WORDS = 400_000
+RUN_WORDS = 1_000_000
+MOST_WORDS = 250_000
+#: Words of one text, or texts, after which new words are aligned, all at once.
+LEARN_WORDS, LEARN_TEXTS = 50_000, 500
 #: Bits of a B id, and of both ids, in a pair's number; the radix digit stands above them.
 B_BITS, PAIR_BITS = 24, 48
 #: Entries of a run that the heap merge holds as Python numbers at once.
@@ -48,63 +50,62 @@ ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best
 
 
 class Aligner:
-    """Aligns words, and numbers each that it has seen."""
+    """Aligns words, and numbers each that it has seen.  Number 0 is for words that a tokenizer doesn't give back."""
 
     def __init__(self, bytes_path: str, pieces_path: str) -> None:
-        self.a = WordTokenizer(bytes_path)
-        self.a.library.encode_special_tokens = True  # their strings are ordinary text
-        self.a.added = []
-        self.a_lengths = [len(self.a_bytes(i)) for i in range(self.a.library.get_vocab_size())]
+        self.a = Tokenizer.from_file(bytes_path)
+        self.a.encode_special_tokens = True  # their strings are ordinary text
+        tokens = [self.a.id_to_token(i).translate(BYTE_LEVEL) for i in range(self.a.get_vocab_size())]
+        self.a_lengths = np.array([len(token) for token in tokens])
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         self.b_tokens = [piece_bytes(self.b, i) for i in range(self.b.vocab_size())]
+        self.b_lengths = np.array([len(token) for token in self.b_tokens])
+        self.b_space = [self.b.piece_to_id("▁")]
         self.forget()
 
-    def a_bytes(self, token: int) -> bytes:
-        return self.a.library.id_to_token(token).translate(BYTE_LEVEL).encode("latin-1")
-
     def forget(self) -> None:
-        self.words: dict[str, int | None] = _Numbers(self)
-        self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int]] = []  # A tokens, B tokens, groups
-        self.pairs: list[array] = []
-
-    def add(self, word: str) -> int | None:
-        """Align the word and a space before it; None if a side's tokens are not its bytes."""
-        text = " " + word
-        a, data = self.a.encode(text).tolist(), text.encode()
-        b = self.b.encode(word) or [self.b.piece_to_id("▁")]  # side B adds the space, but to no empty text
-        if b"".join(map(self.b_tokens.__getitem__, b)) != data:
-            return None
-        groups, pairs, i, j, start_i, start_j = [], array("Q"), 0, 0, 0, 0
-        a_end, b_end = self.a_lengths[a[0]], len(self.b_tokens[b[0]])
-        while True:
-            pairs.append((a[i] % PARTITIONS) << PAIR_BITS | a[i] << B_BITS | b[j])
-            if a_end == b_end:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[start_i:i]))}|{','.join(map(str, b[start_j:j]))}")
-                if a_end == len(data):
-                    break
-                start_i, start_j = i, j
-                a_end, b_end = a_end + self.a_lengths[a[i]], b_end + len(self.b_tokens[b[j]])
-            elif a_end < b_end:
-                i += 1
-                a_end += self.a_lengths[a[i]]
-            else:
-                j += 1
-                b_end += len(self.b_tokens[b[j]])
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups)))
-        self.pairs.append(pairs)
-        return len(self.groups) - 1
-
-
-class _Numbers(dict):
-    def __init__(self, aligner: Aligner) -> None:
-        self.aligner = aligner
-
-    def __missing__(self, word: str) -> int | None:
-        self[word] = number = self.aligner.add(word)
-        return number
+        self.words: dict[str, int] = {}
+        self.groups = [""]
+        self.sizes = array("q", [0, 0, 0])  # A tokens, B tokens, groups
+        self.pairs = array("q")
+        self.stops = array("q", [0])  # where each word's pairs end
+
+    def learn(self, words: list[str]) -> None:
+        """Align each of these new words and the space before it."""
+        a_side = self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
+        a_ids, b_ids, ends, known = [], [], [], len(self.groups)
+        for word, a, b in zip(words, a_side, self.b.encode(words, num_threads=1)):
+            b, data = b or self.b_space, (" " + word).encode()  # side B adds the space, but to no empty text
+            if b"".join(map(self.b_tokens.__getitem__, b)) != data:
+                self.words[word] = 0
+                continue
+            self.words[word] = known + len(ends)
+            a_ids.append(a.ids)
+            b_ids.append(b)
+            ends.append(len(data))
+        if ends:
+            self._align(a_ids, b_ids, np.cumsum(ends))
+
+    def _align(self, a_side: list[list[int]], b_side: list[list[int]], ends: np.ndarray) -> None:
+        """Both sides of all words, end to end, and the byte after each word."""
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a_side, b_side))
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        # Two tokens overlap in one stretch of bytes, which ends where either does.
+        edges = _distinct(np.concatenate([a_ends, b_ends]))
+        left, right = a[np.searchsorted(a_ends, edges)], b[np.searchsorted(b_ends, edges)]
+        self.pairs.frombytes((left % PARTITIONS << PAIR_BITS | left << B_BITS | right).tobytes())
+        self.stops.frombytes((self.stops[-1] + np.searchsorted(edges, ends, "right")).tobytes())
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        groups, i, j = [], 0, 0
+        for x, y in zip((np.searchsorted(a_ends, shared) + 1).tolist(), (np.searchsorted(b_ends, shared) + 1).tolist()):
+            groups.append(f"{','.join(a_text[i:x])}|{','.join(b_text[j:y])}")
+            i, j = x, y
+        cuts = np.searchsorted(shared, ends, "right")
+        firsts = np.concatenate([[0], cuts[:-1]])
+        self.groups += [";".join(groups[x:y]) for x, y in zip(firsts.tolist(), cuts.tolist())]
+        sizes = np.column_stack([[len(ids) for ids in a_side], [len(ids) for ids in b_side], cuts - firsts])
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
 
 
 def _byte_level_letters() -> dict[int, int]:
@@ -146,28 +147,39 @@ def lists(parts: list[np.ndarray], kind: type) -> pa.ListArray:
     return pa.LargeListArray.from_arrays(pa.array(ends), np.concatenate([np.empty(0, kind), *parts]).astype(kind))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _spread(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of stretches that start at ``firsts``."""
+    return np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _finish_run(run: int, ids: list[int | None], documents: list[array], known: Aligner) -> Iterator[pa.RecordBatch]:
     """The rows of a run: its documents and words, then the pairs of each radix partition."""
+    documents = [array("I") if 0 in words else words for words in documents]
     sizes = np.array([len(words) for words in documents])
-    words, places = np.unique(np.concatenate([np.frombuffer(w, np.uint32) for w in documents]), return_inverse=True)
-    held = [np.frombuffer(known.pairs[word], np.uint64) for word in words]
-    pairs, links = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_inverse=True)
+    numbers = np.frombuffer(b"".join(documents), np.uint32)
+    used = np.zeros(len(known.groups), bool)
+    used[numbers] = True
+    words, places = np.flatnonzero(used), (np.cumsum(used) - 1)[numbers]
+    stops = np.array(known.stops)
+    firsts, long = stops[words - 1], stops[words] - stops[words - 1]
+    pairs, links = np.unique(np.array(known.pairs)[_spread(firsts, long)], return_inverse=True)
     # The distinct pairs of each document, from its distinct words.
-    owners = np.repeat(np.arange(len(documents)), sizes)
-    distinct = np.unique(owners * max(1, len(words)) + places)
-    owner, word = np.divmod(distinct, max(1, len(words)))
-    long = np.array([len(h) for h in held], int)
-    first = np.cumsum(long) - long
-    at = np.repeat(first[word] - (np.cumsum(long[word]) - long[word]), long[word]) + np.arange(long[word].sum())
-    once = np.unique(np.repeat(owner, long[word]) * max(1, len(pairs)) + links[at])
+    owner, word = np.divmod(_distinct(np.repeat(np.arange(len(documents)), sizes) * max(1, len(words)) + places), max(1, len(words)))
+    held = links[_spread((np.cumsum(long) - long)[word], long[word])]
+    once = _distinct(np.repeat(owner, long[word]) * max(1, len(pairs)) + held)
     holders = np.bincount(once % max(1, len(pairs)), minlength=len(pairs))
-    cuts = np.searchsorted(pairs, np.arange(PARTITIONS + 1, dtype=np.uint64) << np.uint64(PAIR_BITS))
+    cuts = np.searchsorted(pairs, np.arange(PARTITIONS + 1) << PAIR_BITS)
     stored = pack(
         doc_id=pa.array([ids], pa.list_(pa.int64())),
         sizes=lists([sizes], np.int64),
         words=lists([places], np.uint32),
         groups=pa.array([[known.groups[word] for word in words]], pa.list_(pa.string())),
-        token_counts=lists([np.array([known.sizes[word] for word in words], np.int64).ravel()], np.int64),
+        token_counts=lists([np.array(known.sizes).reshape(-1, 3)[words].ravel()], np.int64),
         pair_counts=lists([long], np.int64),
         links=lists([links], np.uint32),
     )
@@ -239,18 +251,33 @@ def align_tokens(
     def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(bytes_path, pieces_path)
         run, ids, found, size = TaskContext.get().partitionId() << 32, [], [], 0
+        waiting: list[tuple[array, list[str]]] = []
+
+        def number_words() -> None:
+            new = set().union(*(words for _, words in waiting)).difference(known.words)
+            if new:
+                known.learn(sorted(new))
+            for numbers, words in waiting:
+                numbers.extend(map(known.words.__getitem__, words))
+            waiting.clear()
+
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                words = [known.words[word] for word in AFTER_SIGN.split(text)] if text else []
                 ids.append(doc_id)
-                found.append(array("I", [] if None in words else words))
-                size += len(words)
+                found.append(array("I"))
+                for portion in portions(" " + text) if text else ():
+                    waiting.append((found[-1], AFTER_SIGN.split(portion[1:])))
+                    size += len(waiting[-1][1])
+                    if len(waiting[-1][1]) >= LEARN_WORDS or len(waiting) >= LEARN_TEXTS:
+                        number_words()
                 if size >= RUN_WORDS or len(known.groups) > MOST_WORDS:
+                    number_words()
                     yield from _finish_run(run, ids, found, known)
                     run, ids, found, size = run + 1, [], [], 0
                     if len(known.groups) > MOST_WORDS:
                         known.forget()
+        number_words()
         if ids:
             yield from _finish_run(run, ids, found, known)
 
