@@ -7,6 +7,7 @@ written as Parquet and read again for the next stage.  All stages but the last r
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +16,42 @@ from tickerlake.llm import exact_duplicates, mixing, near_duplicates, packing, t
 from tickerlake.session import new_output_dir
 
 
-def _keep(docs: DataFrame, marked: DataFrame, condition: str) -> DataFrame:
-    """The documents whose id is marked with the condition; rows without an id are kept."""
-    kept = marked.filter(condition).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs.doc_id == kept.kept_id, "left_semi").union(docs.filter("doc_id IS NULL"))
+def _keep(docs: DataFrame, mark: Callable[[DataFrame, str], DataFrame], condition: str) -> DataFrame:
+    """The rows that an operator marks with the condition.
+
+    ``mark`` gets the documents and the name of a column that numbers their rows, which stands in for their ids: rows
+    without an id, or with the same, are each decided on their own.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    kept = mark(numbered, row).filter(condition).select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that a classifier learned from the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
-    return _keep(docs, scored, "score < 0.5")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return _keep(docs, lambda rows, number: toxicity.score_toxicity(rows, model, id_col=number), "score < 0.5")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each text."""
+    """Keep one document of each text."""
     index = exact_duplicates.DigestIndex(spark, new_output_dir(spark, "digest-index"))
-    return _keep(docs, exact_duplicates.mark_duplicates(docs, index), "kept")
+    return _keep(docs, lambda rows, number: exact_duplicates.mark_duplicates(rows, index, id_col=number), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    return _keep(docs, near_duplicates.near_duplicates(docs, words=5, percent=80), "kept")
+    return _keep(docs, lambda rows, number: near_duplicates.near_duplicates(rows, words=5, percent=80, id_col=number), "kept")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that sources stand in the ratio of their sizes' square roots, in random order."""
-    return mixing.mix_sources(docs, mixing.smoothed_weights(docs)).select(docs.columns)
+    whole = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    return mixing.mix_sources(whole, mixing.smoothed_weights(docs)).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

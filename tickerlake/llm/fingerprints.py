@@ -119,7 +119,7 @@ def fingerprint_edits(documents: DataFrame, id_col: str = "doc_id", text_col: st
         F.explode(
             F.array(F.struct(F.lit(0).alias("edit"), F.col("text")), F.struct(F.lit(1).alias("edit"), F.col("edited").alias("text")))
         ).alias("body"),
-    ).select("doc_id", "next_id", F.length("body.text").alias("n_chars"), F.sha2("body.text", 256).alias("sha"), "body.*")
+    ).select("doc_id", "next_id", F.length("body.text").cast("long").alias("n_chars"), F.sha2("body.text", 256).alias("sha"), "body.*")
     fingerprint_texts(bodies, ["doc_id", "next_id", "edit", "n_chars", "sha"]).write.parquet(work)
     made = spark.read.parquet(work)
     edited = made.filter("edit = 1").select("doc_id", F.col("sha").alias("edited_sha256"), F.struct("sums", "units").alias("edited"))

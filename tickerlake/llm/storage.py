@@ -10,6 +10,8 @@ import pyarrow.fs as pafs
 def open_store(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a path or URI, and the path there."""
     parsed = urlparse(path)
+    if parsed.scheme in ("s3a", "s3n"):  # Spark's names for S3
+        parsed = parsed._replace(scheme="s3")
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(use_mmap=True), parsed.path
-    return pafs.FileSystem.from_uri(path)
+    return pafs.FileSystem.from_uri(parsed.geturl())

@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.textblocks import FOLD_CASE, Block, blocks, bounded_sample, find_words, running_hash, span_hash
+from tickerlake.session import new_output_dir
 
 #: A word's first so many bytes are a pattern; 0 stands for the whole word.
 PREFIXES = (0, 4, 5, 6, 7, 8)
+#: Tasks that search the sample.
+SAMPLE_PARTS = 16
 #: So many voters should mark each toxic text.
 MARKS = 3
 #: Bytes that part words: all ASCII characters but letters and digits.
@@ -56,38 +59,49 @@ def _features(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts)
 
 
-def _occurrences(texts: pa.ChunkedArray, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _occurrences(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block by block, the text number and feature of everything found, each pair once; only ``wanted`` if given."""
-    first = 0
-    for chunk in texts.chunks:
-        for block in blocks(chunk):
-            found, row = _features(block)
-            if wanted is not None:
-                known = np.isin(found, wanted)
-                found, row = found[known], row[known]
-            order = np.lexsort([found, row])
-            found, row = found[order], row[order]
-            new = np.ones(len(found), bool)
-            new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-            yield row[new] + first + block.first_row, found[new]
-        first += len(chunk)
-
-
-def _pick_voters(toxic: pa.ChunkedArray, clean: pa.ChunkedArray, most: int, least_gain: int) -> np.ndarray:
-    """Features that mark toxic texts, each chosen for the toxic texts that few of the ones before mark."""
-    text, found = (np.concatenate(parts) for parts in zip(*_occurrences(toxic)))
-    names, feature, toxic_hits = np.unique(found, return_inverse=True, return_counts=True)
-    often = toxic_hits >= least_gain
-    text, feature = text[often[feature]], (np.cumsum(often) - 1)[feature[often[feature]]]
-    names, toxic_hits = names[often], toxic_hits[often]
+    for block in blocks(texts):
+        found, row = _features(block)
+        if wanted is not None:
+            known = np.isin(found, wanted)
+            found, row = found[known], row[known]
+        order = np.lexsort([found, row])
+        found, row = found[order], row[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+        yield row[new] + block.first_row, found[new]
+
+
+def _find_features(sample: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """The ``feature`` values of each text of the sample, by its ``number``; only those ``wanted`` if given."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, found in _occurrences(batch.column(1), wanted):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(found.view(np.int64))], names=["number", "feature"])
+
+    return sample.select("number", "text").mapInArrow(find, "number long, feature long")
+
+
+def _pick_voters(sample: DataFrame, toxic_texts: int, clean_texts: int, most: int, least_gain: int) -> np.ndarray:
+    """Features that mark toxic texts, each chosen for the toxic texts that few of the ones before mark.
+
+    Executors search the texts; the driver sees only features that several toxic texts share.
+    """
+    marking = _find_features(sample.filter("toxic"))
+    often = marking.groupBy("feature").count().filter(F.col("count") >= least_gain)
+    number, found = (c.to_numpy() for c in marking.join(often, "feature", "left_semi").select("number", "feature").toArrow().columns)
+    text = np.unique(number, return_inverse=True)[1]
+    names, feature, toxic_hits = np.unique(found.view(np.uint64), return_inverse=True, return_counts=True)
     clean_hits = np.zeros(len(names), int)
-    for _, found in _occurrences(clean, names):
-        clean_hits += np.bincount(np.searchsorted(names, found), minlength=len(names))
-    rates = (toxic_hits + 0.1) / len(toxic), (clean_hits + 0.5) / max(1, len(clean))
+    counted = _find_features(sample.filter("NOT toxic"), names).groupBy("feature").count().toArrow()
+    clean_hits[np.searchsorted(names, counted.column(0).to_numpy().view(np.uint64))] = counted.column(1).to_numpy()
+    rates = (toxic_hits + 0.1) / toxic_texts, (clean_hits + 0.5) / max(1, clean_texts)
     useful = (rates[0] > 8 * rates[1]) & (clean_hits <= 0.25 * toxic_hits)
     kept = useful[feature]
     text, feature = text[kept], feature[kept]
-    chosen, marked = [], np.zeros(len(toxic), int)
+    chosen, marked = [], np.zeros(toxic_texts, int)
     while len(chosen) < most and len(feature):
         gain = np.bincount(feature, minlength=len(names)) - 2.0 * clean_hits
         best = int(gain.argmax())
@@ -148,15 +162,19 @@ def train(
 ) -> ToxicityModel:
     """Fit on about ``rows`` labelled texts.  Without toxic examples every text gets the same low score."""
     usable = labelled.filter(F.col(label_col).isNotNull()).select(id_col, text_col, label_col)
-    sample = bounded_sample(usable, rows, id_col).toArrow().sort_by(id_col)
-    toxic = np.array(sample.column(2).to_pylist(), dtype=bool)
+    chosen = bounded_sample(usable, rows, id_col).select(
+        F.monotonically_increasing_id().alias("number"), F.col(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic")
+    )
+    path = new_output_dir(labelled.sparkSession, "toxicity-sample")
+    chosen.repartition(SAMPLE_PARTS).write.parquet(path)
+    sample = labelled.sparkSession.read.parquet(path)
+    numbers, toxic = (c.to_numpy() for c in sample.select("number", "toxic").toArrow().sort_by("number").columns)
     if not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
-    texts, marked = sample.column(1), pa.array(toxic)
-    voters = np.sort(_pick_voters(texts.filter(marked), texts.filter(pa.array(~toxic)), most_voters, least_gain))
+    voters = np.sort(_pick_voters(sample, int(toxic.sum()), int((~toxic).sum()), most_voters, least_gain))
     votes = np.zeros((len(toxic), len(voters)))
-    for text, feature in _occurrences(texts, voters):
-        votes[text, np.searchsorted(voters, feature)] = 1
+    fired = _find_features(sample, voters).toArrow()
+    votes[np.searchsorted(numbers, fired.column(0).to_numpy()), np.searchsorted(voters, fired.column(1).to_numpy().view(np.uint64))] = 1
     weights, bias = _regress(votes, label_model(votes, toxic))
     return ToxicityModel(voters, weights, bias)
 
