@@ -38,8 +38,8 @@ from tickerlake.llm.byte_pairs import AFTER_SIGN, portions
 from tickerlake.session import new_output_dir
 
 PARTITIONS = 256
-RUN_WORDS = 1_000_000
-MOST_WORDS = 250_000
+RUN_WORDS = 500_000
+MOST_WORDS = 150_000
 #: Words of one text, or texts, after which new words are aligned, all at once.
 LEARN_WORDS, LEARN_TEXTS = 50_000, 500
 #: Bits of a B id, and of both ids, in a pair's number; the radix digit stands above them.
@@ -280,6 +280,7 @@ def align_tokens(
         number_words()
         if ids:
             yield from _finish_run(run, ids, found, known)
+        known.forget()  # the worker lives on for other tasks, which need the memory
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
