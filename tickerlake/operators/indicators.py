@@ -91,6 +91,26 @@ def split_adjusted_returns(raw: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def newest_company_days(series: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company's newest day with its indicators, from at least its 30 newest bars in cents, one per date.
+
+    A return may be of any size: a correction that is itself wrong must not stop the one that mends it.
+    """
+    later = F.lead("trade_date").over(series_window()).alias("_later")
+    close = F.col("close_cents")
+    framed = series.select("ticker", "trade_date", "close_cents", "volume", later, *_frame_columns(close, series_window()))
+    change = round_div((close - F.col("_prev_close")) * F.lit(100), F.col("_prev_close"), 4, T.DecimalType(20, 4))
+    return framed.where("_later IS NULL").join(companies.select("ticker"), "ticker").select(
+        "ticker",
+        "trade_date",
+        (close / F.lit(100)).cast(schemas.PRICE).alias("close_rands"),
+        "volume",
+        change.alias("daily_return_pct"),
+        _moving_average(7).alias("ma_7_day"),
+        _moving_average(30).alias("ma_30_day"),
+    )
+
+
 def one_bar_per_key(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one complete bar per key: the smallest close, then volume (then open, high, low).
 

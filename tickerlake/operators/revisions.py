@@ -124,6 +124,39 @@ def version_history(valid: DataFrame) -> DataFrame:
     )
 
 
+def known_at_files(valid: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """For each file and ticker in it, the ticker's newest bar in any file up to this one, and that bar's final close.
+
+    A file that holds the newest known date has it as its own newest, so one row per file and ticker is enough.  The
+    newest bar so far is a running maximum.  It runs within each day of landing, and one row per ticker and day carries
+    the days before, so that a ticker in every file never lies in one task.
+    """
+    # Of a file's newest date, the bar with the smallest close, then volume, speaks for it.
+    bar = F.struct("trade_date", (-F.col("close_cents")).alias("negative_close"), (-F.col("volume")).alias("negative_volume"))
+    newest = valid.groupBy("ticker", "snap_key").agg(F.max(bar).alias("bar"))
+    version = F.struct("bar.trade_date", "snap_key", "bar.negative_close").alias("version")
+    runs = newest.select("ticker", F.to_date("snap_key.modified_at").alias("landed"), "snap_key", version)
+    days = runs.groupBy("ticker", "landed").agg(F.max("version").alias("version"))
+    before = Window.partitionBy("ticker").orderBy("landed").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("ticker", "landed", F.max("version").over(before).alias("carried"))
+    within = Window.partitionBy("ticker", "landed").orderBy("snap_key").rowsBetween(Window.unboundedPreceding, 0)
+    known = runs.withColumn("version", F.max("version").over(within)).join(carried, ["ticker", "landed"])
+    known = known.select("ticker", "snap_key.file_id", F.greatest("version", "carried").alias("known"))
+    known = known.withColumn("trade_date", F.col("known.trade_date"))
+    final = latest_versions(valid).select("ticker", "trade_date", F.col("close_cents").alias("final_close"))
+    files = landed_files.select("file_id", "watchlist", F.col("modified_at").alias("known_at"))
+    return known.join(final, ["ticker", "trade_date"]).join(files, "file_id").select(
+        "file_id",
+        "watchlist",
+        "known_at",
+        "ticker",
+        "trade_date",
+        F.col("known.snap_key.file_id").alias("source_file_id"),
+        (-F.col("known.negative_close")).cast(schemas.PRICE).alias("known_close"),
+        "final_close",
+    )
+
+
 def with_latest_values(raw: DataFrame, valid: DataFrame) -> DataFrame:
     """The raw table as if every bar had taken the prices and volume of its latest landed version."""
     corrected = (*schemas.RAW_PRICE_COLUMNS, "volume")

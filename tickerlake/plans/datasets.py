@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import conform, dimension, indicators, revisions, sectors
-from tickerlake.sources import landing
+from tickerlake.sources import landing, wide
 
 
 class Inputs:
@@ -97,3 +97,24 @@ class Inputs:
         clean = indicators.company_days(rows, self.companies, per=("file_id",))
         info = catalog.select("file_id", "watchlist", "stamp", "snap_key")
         return clean.join(info, "file_id").select("watchlist", "file_id", "stamp", "snap_key", *schemas.COMPANY_COLUMNS)
+
+
+class CombinedInputs(Inputs):
+    """Landed files and wide downloads as a single landing zone: each download is one more snapshot file.
+
+    Both feeds number their files from the same range, so landed files take the even ids and downloads the odd ones.
+    Files that tie in time, name and original id keep an order that way: the landed file comes first.
+    """
+
+    @cached_property
+    def landed_files(self) -> DataFrame:
+        return _share_ids(self.table("landed_files"), wide.as_landed_files(self.wide_downloads))
+
+    @cached_property
+    def landed_bars(self) -> DataFrame:
+        return _share_ids(self.table("landed_bars"), wide.as_landed_bars(self.wide_downloads))
+
+
+def _share_ids(landed: DataFrame, downloaded: DataFrame) -> DataFrame:
+    even = landed.withColumn("file_id", F.col("file_id") * 2)
+    return even.unionByName(downloaded.withColumn("file_id", F.col("file_id") * 2 + 1))

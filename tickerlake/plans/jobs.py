@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake import schemas
 from tickerlake.operators import audits, conform, dimension, indicators, revisions, sectors
 from tickerlake.plans import daily, refresh, replay, reports
-from tickerlake.plans.datasets import Inputs
+from tickerlake.plans.datasets import CombinedInputs, Inputs
 from tickerlake.session import new_output_dir
 from tickerlake.sources import landing, snapshots, wide
 
@@ -142,6 +142,12 @@ def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.version_history(_inputs(spark, tables_dir).valid)
 
 
+def prices_known_at_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every watch-list run, each ticker's newest price as known at that moment, beside its final value."""
+    inputs = _inputs(spark, tables_dir)
+    return revisions.known_at_files(inputs.valid, inputs.landed_files)
+
+
 def approx_distinct_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.count_distinct_per_day(_inputs(spark, tables_dir).valid)
 
@@ -258,6 +264,28 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, loaded_at: str | N
     return refresh.results_frame(spark, refresh.incremental_refresh(inputs, warehouse))
 
 
+def refresh_from_downloads(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
+    """Wide downloads and landed files loaded through one refresh into an empty warehouse, each file as it landed.
+
+    Writes every download as a raw snapshot, with the tickers that each dropped and those that the vendor never sent.
+    """
+    inputs = CombinedInputs(spark, tables_dir, conform.load_time(loaded_at) if loaded_at else None)
+    root = new_output_dir(spark, "refresh-downloads")
+    write_downloads(inputs.wide_downloads, inputs.listings, root)
+    warehouse = refresh.Warehouse(spark, f"{root}/warehouse")
+    refresh.refresh_every_file(inputs, warehouse)
+    return warehouse.company.read()
+
+
+def write_downloads(downloads: DataFrame, listings: DataFrame, root: str) -> None:
+    """Each download as the raw snapshot ``snapshots/download_id=<id>/snapshot=<name>``, and reports of missing tickers."""
+    names = wide.as_landed_files(downloads).select(F.col("file_id").alias("download_id"), F.col("file_name").alias("snapshot"))
+    laid_out = snapshots.raw_snapshot_frame(wide.reshape(downloads).join(names, "download_id"), "download_id")
+    snapshots.write_snapshots(laid_out, f"{root}/snapshots", ["download_id", "snapshot"])
+    wide.dead_tickers(downloads).write.parquet(f"{root}/reports/dropped_tickers")
+    wide.absent_tickers(downloads, listings).write.parquet(f"{root}/reports/absent_tickers")
+
+
 # ---------------------------------------------------------------- snapshots
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tickerlake import schemas
 from tickerlake.operators import conform, indicators, loading, sectors
 from tickerlake.operators.loading import LoadResult
+from tickerlake.plans import replay
 from tickerlake.plans.datasets import Inputs
 from tickerlake.sources import landing
 from tickerlake.sources.warehouse import Table
@@ -140,3 +141,21 @@ def rebuild(inputs: Inputs, warehouse: Warehouse) -> None:
     company = indicators.company_days(warehouse.raw.read(), inputs.companies, keys_unique=True)
     warehouse.company.replace(company)
     warehouse.sector.replace(sectors.sector_days(warehouse.company.read()))
+
+
+def refresh_every_file(inputs: Inputs, warehouse: Warehouse, run_id: str | None = None) -> list[LoadResult]:
+    """Refresh the warehouse with every file of the landing zone, as if each had been loaded alone as it landed.
+
+    Raw rows are checked and stamped with the load time, company-days come from the earliest file whose clean rows hold
+    them, and a sector-day is rolled up from the file that first brought any of its companies.  Stored keys keep their rows.
+    """
+    run_id = run_id or f"refresh-{uuid.uuid4().hex}"
+    raw = load_raw(warehouse, conform.check_bars(inputs.landed_bars, inputs.catalog, inputs.ingested_at), run_id, strict=False)
+    replayed_path = f"{warehouse.root}/replayed/{run_id}"
+    replay.replay_company_daily(inputs.clean_files(newest_only=False)).write.parquet(replayed_path)
+    replayed = warehouse.spark.read.parquet(replayed_path)
+    company = load_company(warehouse, replayed, run_id)
+    sector = loading.insert_if_absent(
+        warehouse.sector, replay.replay_sector_daily(replayed), list(schemas.SECTOR_KEY), [F.lit(0)], run_id, "sector_daily"
+    )
+    return [raw, company, sector]
