@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import audits, conform, dimension, indicators, revisions, sectors
+from tickerlake.operators import audits, breaks, conform, dimension, indicators, revisions, risk, sectors
 from tickerlake.plans import daily, refresh, replay, reports
 from tickerlake.plans.datasets import CombinedInputs, Inputs
 from tickerlake.session import new_output_dir
@@ -178,6 +178,36 @@ def split_adjusted_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.split_adjusted_returns(inputs.raw_table, inputs.companies)
 
 
+# ---------------------------------------------------------------- risk and liquidity
+
+
+def _stored_companies(inputs: Inputs, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rebuilt company_daily and the split-adjusted returns, from a raw table that is built and stored once."""
+    warehouse = refresh.Warehouse(inputs.spark, new_output_dir(inputs.spark, name))
+    warehouse.raw.write_load(inputs.raw_table, "merge")
+    raw = warehouse.raw.read()
+    returns = indicators.split_adjusted_returns(raw, inputs.companies).select("ticker", "trade_date", "adjusted_return_pct")
+    return indicators.company_days(raw, inputs.companies, keys_unique=True), returns
+
+
+def watchlist_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return and current volatility of each watch list, whose members are the companies of its newest file."""
+    inputs = _inputs(spark, tables_dir)
+    _, returns = _stored_companies(inputs, "watchlist-risk")
+    members = landing.latest_snapshot_rows(inputs.landed_files, inputs.landed_bars).select("watchlist", "ticker")
+    return risk.watchlist_risk(members, returns)
+
+
+def sector_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sectors move together: their weights in the strongest common factor, and what it explains."""
+    return risk.sector_factor(*_stored_companies(_inputs(spark, tables_dir), "sector-factor"))
+
+
+def volume_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's history split into periods of steady trading volume."""
+    return breaks.volume_breaks(_inputs(spark, tables_dir).company_daily)
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 
