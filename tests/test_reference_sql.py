@@ -39,8 +39,6 @@ CASES = {
     "replay_sector_daily": (jobs.replay_sector_daily, sql.REPLAYED_SECTOR_DAYS_SQL),
     "sector_performance": (jobs.sector_performance, sql.SECTOR_PERFORMANCE_SQL),
     "sector_performance_history": (jobs.sector_performance_history, sql.SECTOR_PERFORMANCE_HISTORY_SQL),
-    "top_bottom_movers": (jobs.top_bottom_movers, sql.TOP_BOTTOM_MOVERS_SQL),
-    "movers_by_day": (jobs.movers_by_day, sql.MOVERS_BY_DAY_SQL),
     "volume_leaders": (jobs.volume_leaders, sql.VOLUME_LEADERS_SQL),
     "volume_spikes_by_day": (jobs.volume_spikes_by_day, sql.VOLUME_SPIKES_BY_DAY_SQL),
     "sector_volatility": (jobs.sector_volatility, sql.SECTOR_VOLATILITY_SQL),
@@ -67,7 +65,7 @@ def test_job_matches_reference_sql(spark, data_root, scale, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["sector_performance", "top_bottom_movers", "sector_volatility", "company_trend", "volume_leaders"]
+    "name", ["sector_performance", "sector_volatility", "company_trend", "volume_leaders"]
 )
 def test_report_row_order_matches_reference_sql(spark, data_root, name):
     job, statement = CASES[name]

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
+from tickerlake.operators import conform
 from tickerlake.operators.ordering import with_position
+from tickerlake.sources import wide
 
 _VALUES = ("open_cents", "high_cents", "low_cents", "close_cents", "volume", "dividends", "stock_splits")
 
@@ -255,3 +257,35 @@ def count_distinct_per_day(valid: DataFrame, relative_error: float = 0.01) -> Da
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("ticker", rsd=relative_error).cast("bigint").alias("tickers_approx"),
     )
+
+
+def latest_downloaded(downloads: DataFrame) -> DataFrame:
+    """The valid bar of each ticker and date from the download fetched last; of its repeats, the smallest close, then volume."""
+    fetched = wide.long_bars(downloads).withColumn("bar_date", F.date_format("bar_date", "yyyy-MM-dd"))
+    typed = conform.with_typed(fetched)
+    valid = typed.where(conform.first_broken_rule(conform.rule_checks()).isNull())
+    order = F.struct("fetched_at", "download_id", *[-F.col(c) for c in ("close_cents", "volume_n", "open_cents", "high_cents", "low_cents")])
+    bar = F.struct("download_id", *schemas.RAW_PRICE_COLUMNS, F.col("volume_n").alias("volume"))
+    return valid.groupBy("ticker", "trade_date").agg(F.max_by(bar, order).alias("bar")).select("ticker", "trade_date", "bar.*")
+
+
+def reconcile_feeds(downloads: DataFrame, latest_landed: DataFrame) -> DataFrame:
+    """Bars of the downloads' tickers and dates whose prices or volume differ between the feeds, or that one lacks."""
+    compared = (*schemas.RAW_PRICE_COLUMNS, "volume")
+    tickers = list(wide.ticker_columns(downloads).values())
+    dates = downloads.select(F.to_date("bar_time").alias("trade_date")).distinct()
+    landed = latest_landed.where(F.col("ticker").isin(tickers)).join(dates, "trade_date", "left_semi")
+    left = latest_downloaded(downloads).select(*schemas.RAW_KEY, "download_id", F.struct(*compared).alias("downloaded"))
+    right = landed.select(*schemas.RAW_KEY, "file_id", F.struct(*compared).alias("landed"))
+    status = F.when(F.col("file_id").isNull(), "download_only").when(F.col("download_id").isNull(), "landed_only").otherwise("differs")
+    return left.join(right, list(schemas.RAW_KEY), "full_outer").where(~F.col("downloaded").eqNullSafe(F.col("landed"))).select(
+        "ticker",
+        "trade_date",
+        status.alias("status"),
+        "download_id",
+        "file_id",
+        F.col("downloaded.close_cents").alias("download_close"),
+        F.col("landed.close_cents").alias("landed_close"),
+        F.col("downloaded.volume").alias("download_volume"),
+        F.col("landed.volume").alias("landed_volume"),
+    )

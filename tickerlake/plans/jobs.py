@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import audits, breaks, conform, dimension, indicators, revisions, risk, sectors
+from tickerlake.operators import audits, breaks, conform, dimension, indicators, profiles, revisions, risk, sectors
 from tickerlake.plans import daily, refresh, replay, reports
 from tickerlake.plans.datasets import CombinedInputs, Inputs
 from tickerlake.session import new_output_dir
@@ -208,6 +208,19 @@ def volume_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breaks.volume_breaks(_inputs(spark, tables_dir).company_daily)
 
 
+def period_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns and company counts of every sector by month, quarter and year, read from stored summaries of its days."""
+    stored = profiles.summary_table(spark, new_output_dir(spark, "period-profiles"))
+    profiles.add_days(stored, _inputs(spark, tables_dir).company_daily, "rebuild")
+    return profiles.calendar_profiles(stored.read())
+
+
+def reconcile_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars on which the wide downloads and the landed files disagree, or that only one of them holds."""
+    inputs = _inputs(spark, tables_dir)
+    return revisions.reconcile_feeds(inputs.wide_downloads, revisions.latest_versions(inputs.valid))
+
+
 # ---------------------------------------------------------------- warehouse loads
 
 

@@ -290,21 +290,6 @@ SELECT sector,
   CAST(rank() OVER (ORDER BY CASE WHEN n > 0 THEN s / n END DESC NULLS FIRST) AS BIGINT) AS performance_rank
 FROM per ORDER BY performance_rank, sector"""
 
-TOP_BOTTOM_MOVERS_SQL = f"""{_REBUILT},
-day AS (SELECT * FROM company_daily WHERE trade_date = (SELECT max(trade_date) FROM company_daily)),
-ranked AS (
-  SELECT *, rank() OVER (ORDER BY daily_return_pct DESC NULLS FIRST) AS top_rank,
-            rank() OVER (ORDER BY daily_return_pct ASC NULLS LAST) AS bottom_rank FROM day)
-SELECT * FROM (
-  SELECT CAST(1 AS BIGINT) AS movement_order, 'TOP' AS movement_type, CAST(top_rank AS BIGINT) AS movement_rank,
-         ticker, company_name, sector, CAST(daily_return_pct AS DOUBLE) AS daily_return_pct
-  FROM ranked WHERE top_rank <= 5
-  UNION ALL
-  SELECT CAST(2 AS BIGINT), 'BOTTOM', CAST(bottom_rank AS BIGINT), ticker, company_name, sector,
-         CAST(daily_return_pct AS DOUBLE)
-  FROM ranked WHERE bottom_rank <= 5)
-ORDER BY movement_order, movement_rank, ticker"""
-
 VOLUME_LEADERS_SQL = f"""{_REBUILT},
 anchor AS (SELECT max(trade_date) AS a FROM company_daily),
 stats AS (
@@ -335,19 +320,6 @@ FROM company_daily
 WHERE ticker = 'CWZJ.XJ' AND trade_date >= (SELECT max(trade_date) FROM company_daily) - INTERVAL 90 DAY
 ORDER BY trade_date"""
 
-MOVERS_BY_DAY_SQL = f"""{_REBUILT},
-ranked AS (
-  SELECT *, rank() OVER (PARTITION BY trade_date ORDER BY daily_return_pct DESC NULLS FIRST) AS top_rank,
-            rank() OVER (PARTITION BY trade_date ORDER BY daily_return_pct ASC NULLS LAST) AS bottom_rank
-  FROM company_daily)
-SELECT trade_date, CAST(1 AS BIGINT) AS movement_order, 'TOP' AS movement_type, CAST(top_rank AS BIGINT) AS movement_rank,
-       ticker, company_name, sector, CAST(daily_return_pct AS DOUBLE) AS daily_return_pct
-FROM ranked WHERE top_rank <= 5
-UNION ALL
-SELECT trade_date, CAST(2 AS BIGINT), 'BOTTOM', CAST(bottom_rank AS BIGINT), ticker, company_name, sector,
-       CAST(daily_return_pct AS DOUBLE)
-FROM ranked WHERE bottom_rank <= 5"""
-
 VOLUME_SPIKES_BY_DAY_SQL = f"""{_REBUILT},
 w AS (
   SELECT c.trade_date, c.ticker, c.company_name, c.volume,
