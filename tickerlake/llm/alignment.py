@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -53,6 +54,7 @@ class Aligner:
     """Aligns words, and numbers each that it has seen.  Number 0 is for words that a tokenizer doesn't give back."""
 
     def __init__(self, bytes_path: str, pieces_path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already take all cores
         self.a = Tokenizer.from_file(bytes_path)
         self.a.encode_special_tokens = True  # their strings are ordinary text
         tokens = [self.a.id_to_token(i).translate(BYTE_LEVEL) for i in range(self.a.get_vocab_size())]
