@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.operators import audits, breaks, conform, dimension, indicators, profiles, revisions, risk, sectors
+from tickerlake.operators import audits, breaks, conform, dimension, indicators, peers, profiles, restatements, revisions, risk, sectors
 from tickerlake.plans import daily, refresh, replay, reports
 from tickerlake.plans.datasets import CombinedInputs, Inputs
 from tickerlake.session import new_output_dir
@@ -203,6 +203,12 @@ def sector_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.sector_factor(*_stored_companies(_inputs(spark, tables_dir), "sector-factor"))
 
 
+def similar_companies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every company the ``k`` others whose daily returns move most alike."""
+    _, returns = _stored_companies(_inputs(spark, tables_dir), "similar-companies")
+    return peers.similar_companies(returns, k)
+
+
 def volume_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's history split into periods of steady trading volume."""
     return breaks.volume_breaks(_inputs(spark, tables_dir).company_daily)
@@ -299,6 +305,18 @@ def restate_corrected_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revisions.changed_company_days(stored, warehouse.company.read())
 
 
+def restatement_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published company-day figure that a landed file changes; writes company_daily as the last file leaves it.
+
+    Files correct the stored bars one after another, in snapshot order.
+    """
+    inputs = _inputs(spark, tables_dir)
+    warehouse = refresh.Warehouse(spark, new_output_dir(spark, "restatements"))
+    corrected = revisions.with_latest_values(inputs.raw_table, inputs.valid)
+    warehouse.company.append(indicators.company_days(corrected, inputs.companies), "restated")
+    return restatements.restatement_log(inputs.stored_bars, inputs.valid, inputs.companies)
+
+
 def incremental_refresh(spark: SparkSession, tables_dir: str, loaded_at: str | None = None) -> DataFrame:
     """Rows offered, inserted and skipped per table by one refresh over each watch list's newest file."""
     inputs = _inputs(spark, tables_dir, loaded_at)
