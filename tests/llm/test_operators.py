@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -196,9 +197,53 @@ def test_licence_phrases_and_expressions(corpus):
     assert found[17].labels == ["apache-2.0", "bsd-3-clause", "mit", "reserved"] and found[17].places[0].word == 0
     assert [p.word for p in found[18].places] == [0, 2, 4]
     assert found[0].n_words == 0 and found[0].score == 0
-    assert licenses.licences_in("GPL-2.0-only WITH Classpath-exception-2.0 OR MIT") == ["gpl-2.0-only with classpath-exception-2.0", "mit"]
-    with pytest.raises(ValueError):
-        licenses.licences_in("AND MIT")
+    for text in ("AND MIT", "(MIT OR", "see NOTICE", ""):
+        with pytest.raises(ValueError):
+            licenses.evaluate(text)
+
+
+def test_rare_languages_are_learned(spark):
+    words = {"aa": "river stone", "bb": "fluss stein", "cc": "пътека камък"}
+    rows = [(i, f"{words[lang]} {i}", lang) for i, lang in enumerate(["aa"] * 3000 + ["bb"] * 3000 + ["cc"] * 40)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = Counter(r.lang for r in language._sample_by_language(labelled, 300).collect())
+    assert sample["cc"] == 40 and all(60 < sample[x] < 150 for x in ("aa", "bb"))
+    found = language.identify(labelled, language.train(labelled, rows=300))
+    assert found.join(labelled, "doc_id").filter("lang != lang_pred").count() == 0
+
+
+def test_licence_terms():
+    tag = "x SPDX-License-Identifier: "
+    for text, labels, terms in [
+        ("MIT OR GPL-3.0-only", ["gpl-3.0-only", "mit"], "permissive"),
+        ("MIT AND GPL-3.0-only", ["gpl-3.0-only", "mit"], "copyleft"),
+        ("GPL-2.0+ WITH Classpath-exception-2.0 */", ["gpl-2.0+ with classpath-exception-2.0"], "weak-copyleft"),
+        ("MIT and see NOTICE", ["mit"], "permissive"),
+        (f"MIT\n{tag}BUSL-1.1.", ["busl-1.1", "mit"], "restricted"),
+        ("none", ["unparsed"], "unknown"),
+    ]:
+        found = licenses.scan_text(tag + text)
+        assert (found.labels, found.terms, found.score) == (labels, terms, 1)
+    prose = licenses.scan_text("Every file needs an SPDX license identifier near its top.")
+    assert (prose.labels, prose.terms, prose.score) == ([], None, 0)
+    assert licenses.scan_text("The MIT License (MIT)").labels == ["mit"]
+
+
+def test_licence_expressions_equal_their_trees():
+    pick = random.Random(6)
+
+    def tree(depth: int) -> tuple[str, int]:
+        """A random expression in brackets, and its terms."""
+        if not depth or pick.random() < 0.2:
+            name, terms = pick.choice([("MIT", 0), ("MPL-2.0", 1), ("GPL-3.0-only", 2), ("BUSL-1.1", 3), ("LicenseRef-x", 4)])
+            return name, terms
+        (a, x), (b, y), either = tree(depth - 1), tree(depth - 1), pick.random() < 0.5
+        return f"({a} {'OR' if either else 'AND'} {b})", min(x, y) if either else max(x, y)
+
+    for _ in range(200):
+        groups = [[tree(2) for _ in range(pick.randint(1, 3))] for _ in range(pick.randint(1, 3))]
+        text = " or ".join(" and ".join(name for name, _ in group) for group in groups)
+        assert licenses.evaluate(text).terms == min(max(terms for _, terms in group) for group in groups)
 
 
 OPERATORS = {

@@ -60,7 +60,7 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
-    """Licence statements of every document: where the counted phrases stand, and the labels found."""
+    """Licence statements of every document: where the counted phrases stand, the labels, and what tagged licences ask."""
     found = licenses.scan_licences(_table(spark, tables, "documents"))
     starts = F.transform("places", lambda place: place["word"])
     counted = F.array_sort(F.array_distinct(F.transform("places", lambda place: place["label"])))
@@ -73,6 +73,7 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
         F.array_join(counted, ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
+        "terms",
     )
 
 

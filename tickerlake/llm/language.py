@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.textblocks import FOLD_CASE, Block, blocks, bounded_sample
+from tickerlake.llm.textblocks import FOLD_CASE, Block, blocks
 
 BUCKETS = 1 << 15
 SIZES = (2, 3, 4)
@@ -70,6 +70,20 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
+def _sample_by_language(usable: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` of the rows (id, text, language), never over twice as many, chosen by a hash of their id.
+
+    Every language has the same part in them; one with fewer rows than that gives all it has.
+    """
+    id_col, _, label_col = usable.columns
+    counts = usable.groupBy(label_col).count().collect()
+    if not counts:
+        return usable
+    shares = [F.lit(x) for name, count in counts for x in (name, min(1.0, rows / len(counts) / count))]
+    place = F.pmod(F.xxhash64(F.lit(0), id_col), F.lit(1 << 30)) / F.lit(1 << 30)
+    return usable.filter(place < F.element_at(F.create_map(*shares), F.col(label_col))).limit(2 * rows)
+
+
 def train(
     labelled: DataFrame,
     rows: int = 4000,
@@ -81,12 +95,12 @@ def train(
     text_col: str = "text",
     label_col: str = "lang",
 ) -> LanguageModel:
-    """Fit on about ``rows`` of the labelled texts.
+    """Fit on about ``rows`` of the labelled texts, as many of each language, so that rare languages are learned too.
 
     ``precision`` is the share of accepted predictions that should be right; it sets the score for rejection.
     """
     usable = labelled.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = bounded_sample(usable.select(id_col, text_col, label_col), rows, id_col).toArrow().sort_by(id_col)
+    sample = _sample_by_language(usable.select(id_col, text_col, label_col), rows).toArrow().sort_by(id_col)
     languages = tuple(sorted(set(sample.column(2).to_pylist()))) or (UNKNOWN,)
     truth = np.array([languages.index(x) for x in sample.column(2).to_pylist()], int)
     texts = []
