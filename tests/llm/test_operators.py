@@ -49,7 +49,9 @@ def test_exact_duplicates_and_a_second_batch(spark, corpus, scratch):
     assert not exact_duplicates.mark_duplicates(later, index).filter("kept").count()
 
 
-def test_near_duplicates_equal_all_pairs(corpus):
+@pytest.mark.parametrize("block", [2, 1000])
+def test_near_duplicates_equal_all_pairs(corpus, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = {}
     for doc_id, text in texts_of(corpus).items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
@@ -62,6 +64,21 @@ def test_near_duplicates_equal_all_pairs(corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_all_components_of_a_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    buckets = {1: [0] * 300 + [1, 2, 2], 2: [5] * 12 + [6] * 12 + [7] * 12, 3: [8]}
+    members = [(band, 1000 * band + n, component) for band, of in buckets.items() for n, component in enumerate(of)]
+    apart = spark.createDataFrame(members, "band long, class long, component long")
+    blocks = defaultdict(set)
+    placed = near_duplicates._in_blocks(apart, near_duplicates._bucket_sizes(apart)).collect()
+    for r in placed:
+        assert (r["class"], r.component) not in blocks[r.band, r.low, r.high]
+        blocks[r.band, r.low, r.high].add((r["class"], r.component))
+    met = {(a, b) for block in blocks.values() for a, x in block for b, y in block if x != y}
+    assert met == {(a, b) for i, a, x in members for j, b, y in members if i == j and x != y}
+    assert sum(r.band == 1 for r in placed) < 400 and max(map(len, blocks.values())) < 40
+
+
 def test_repeats_equal_a_scan_of_all_windows(corpus):
     seen, want = set(), {}
     for doc_id, text in sorted(texts_of(corpus).items()):

@@ -14,8 +14,8 @@ meets a linked pair about as rarely.  Every link is confirmed on the full sets:
   these whose sketch is most like its own;
 * what the links so far leave apart, although it shares a bucket, is then compared inside the bucket: first by
   sketches, then, where these agree enough, by an inverted index of the sets that counts what each has in common with
-  all others.  Two sets that share several buckets meet in the first one only.  No pairs are written out, and a large
-  bucket is cut into blocks of which every two meet in one task.
+  all others.  Two sets that share several buckets meet in the first one only.  No pairs are written out.  A large
+  bucket is cut into blocks, and only members outside its largest component meet all of them.
 
 A document without words has an empty set and is linked with nothing.  One with fewer words than a shingle has is a
 single shingle.  A null ``doc_id`` comes after all others: such a row joins its class, but stays only if the class has
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
@@ -37,7 +37,7 @@ from tickerlake.session import new_output_dir
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-#: Sets in a part of a bucket; two parts meet in a task.
+#: Sets in a part of a bucket; two parts meet in a block.
 BLOCK = 1000
 #: By how much the share of equal bins may fall short of the similarity asked for.
 SLACK = 0.2
@@ -161,13 +161,31 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long, equal long").groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
 
 
-def _in_blocks(apart: DataFrame) -> DataFrame:
-    """``band, class, component`` once for each two parts (``low``, ``high``) of its bucket that meet."""
-    sizes = apart.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    facing = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = apart.join(sizes, "band").select("band", "class", "component", part.alias("part"), facing.alias("facing"))
-    return placed.select("band", "class", "component", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high"))
+def _bucket_sizes(apart: DataFrame) -> DataFrame:
+    """Each bucket's ``largest`` component, and in how many parts all its members and those of other components are cut."""
+
+    def parts(members: Column) -> Column:
+        return F.greatest(F.ceil(members / BLOCK), F.lit(1)).cast("int")
+
+    components = apart.groupBy("band", "component").agg(F.count("*").alias("members"))
+    buckets = components.groupBy("band").agg(F.sum("members").alias("members"), F.max(F.struct("members", "component")).alias("largest"))
+    others = parts(F.col("members") - F.col("largest.members")).alias("other_parts")
+    return buckets.select("band", F.col("largest.component").alias("largest"), parts(F.col("members")).alias("parts"), others)
+
+
+def _in_blocks(apart: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``band, class, component`` once for each block (``low``, ``high``) of its bucket in which it takes part.
+
+    Of two components one is not the largest.  So only members outside the largest meet all others, part by part, and a
+    large bucket with few of them is copied once, not once for each of its parts.
+    """
+    hashed = F.xxhash64("class")
+    part, other_part = F.pmod(hashed, F.col("parts")).cast("int"), F.pmod(hashed, F.col("other_parts")).cast("int")
+    met = F.transform(F.sequence(F.lit(0), F.col("other_parts") - 1), lambda low: F.struct(low.alias("low"), part.alias("high")))
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda high: F.struct(other_part.alias("low"), high.alias("high")))
+    blocks_of = F.when(F.col("component") == F.col("largest"), met).otherwise(F.array_union(met, meets))
+    placed = apart.join(sizes, "band").select("band", "class", "component", F.explode(blocks_of).alias("block"))
+    return placed.select("band", "class", "component", "block.low", "block.high")
 
 
 def _alike_in_blocks(blocked: DataFrame, percent: int) -> DataFrame:
@@ -258,9 +276,11 @@ def near_duplicates(
     placed = placed.select("band", "class", F.coalesce("component", "class").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = stored(placed.join(split.select("band"), "band"), "apart")
-    alike = stored(_alike_in_blocks(_in_blocks(apart).join(classes.select("class", "bands"), "class"), percent), "alike")
+    sizes = stored(_bucket_sizes(apart), "sizes-apart")
+    alike = stored(_alike_in_blocks(_in_blocks(apart, sizes).join(classes.select("class", "bands"), "class"), percent), "alike")
     sets = sets_of(alike.select(F.col("class").alias("doc_id")), "sets-apart").withColumnRenamed("doc_id", "class")
-    more = stored(_compare_blocks(_in_blocks(alike).join(sets, "class"), percent), "more-links")
+    sizes = stored(_bucket_sizes(alike), "sizes-alike")
+    more = stored(_compare_blocks(_in_blocks(alike, sizes).join(sets, "class"), percent), "more-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
