@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ from tickerlake.llm import (
     near_duplicates,
     packing,
     repeats,
+    textblocks,
     token_files,
     toxicity,
 )
@@ -92,6 +94,36 @@ def test_repeats_equal_a_scan_of_all_windows(corpus):
     assert got == want
 
 
+def test_only_segments_that_can_share_a_window_are_sorted(monkeypatch):
+    rng, sorted_bytes = np.random.default_rng(5), []
+    phrases = rng.integers(97, 123, (4000, repeats.GRAM), np.uint8)
+    sums = textblocks.running_hash(phrases.ravel())
+    starts = np.arange(len(phrases)) * repeats.GRAM
+    phrase = phrases[np.argmin(textblocks.span_hash(sums, starts, starts + repeats.GRAM))].tobytes()  # an anchor wherever it stands
+
+    def around(before: bytes, after: bytes) -> str:
+        return (rng.bytes(90).hex().encode() + before + phrase + after + rng.bytes(90).hex().encode()).decode()
+
+    def spans(texts: list[str]) -> list[tuple]:
+        (block,) = textblocks.blocks(pa.array(texts))
+        row, start, windows, key, _ = repeats._segments(block, 100)
+        common = key == Counter(key.tolist()).most_common(1)[0][0]
+        pieces = [texts[r][s : s + w + 99].encode() for r, s, w in zip(row[common], start[common], windows[common])]
+        columns = {"key": key[common], "doc_id": row[common], "start": start[common], "bytes": pa.array(pieces, pa.binary())}
+        found = repeats._repeated_windows(pa.table(columns), 100)
+        return [tuple(r.values()) for r in found.to_pylist()]
+
+    whole = repeats.shared_prefix_groups
+    monkeypatch.setattr(repeats, "shared_prefix_groups", lambda text, length: sorted_bytes.append(len(text)) or whole(text, length))
+    apart = [around(b"", b"") for _ in range(40)]
+    assert spans(apart) == [] and not sorted_bytes
+    for left in (0, 1, 30, 42, 83, 84):  # one shared window, wherever the phrase stands in it
+        before, after = b"x" * left, b"y" * (84 - left)
+        pair = [around(edge + before, after + edge) for edge in (b"<", b">")]
+        assert spans([*apart, *pair]) == [(41, 181, 281)]
+    assert max(sorted_bytes) < 400
+
+
 def test_hot_keys_are_matched_by_window_hashes(corpus, monkeypatch):
     want = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(corpus).collect()}
     monkeypatch.setattr(repeats, "SORTED_BYTES", 150)

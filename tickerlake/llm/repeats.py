@@ -33,6 +33,8 @@ from tickerlake.session import new_output_dir
 GRAM = 16
 #: Bytes of segments that are sorted together, and above which a single key is matched by window hashes.
 SORTED_BYTES = 1 << 20
+#: Stretches around an anchor that are compared before segments are sorted.
+STRETCHES = 4
 SPANS = "doc_id long, start long, stop long"
 
 
@@ -69,41 +71,49 @@ def _segments(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return row, starts - block.offsets[row], ends - starts + 1, grams[anchor[starts]].view(np.int64), content.view(np.int64)
 
 
-def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Suffix array by prefix doubling; a suffix that ends sorts before its continuations."""
+def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
+    """Suffixes sorted by at least their first ``depth`` bytes, by prefix doubling; a suffix that ends comes first.
+
+    Each round sorts only the suffixes that are still tied with others.
+    """
     size = len(text)
     packed = np.zeros(size, np.int64)
     padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(7, np.int64)])
     for i in range(7):
         packed = packed * 258 + padded[i : i + size]
+    order = np.argsort(packed)
+    tied, keys = np.arange(size), packed[order]  # places in the order, and what they were sorted by
+    rank = np.empty(size + 1, np.int64)
+    rank[size] = -1  # what follows the last byte
     reach = 7
     while True:
-        order = np.argsort(packed)
-        rank = np.empty(size, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(np.diff(packed[order]) != 0)])
-        if rank[order[-1]] == size - 1:
+        opens = np.append(True, keys[1:] != keys[:-1])
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(opens, np.arange(len(tied)), 0))]
+        tied = tied[~(opens & np.append(opens[1:], True))]
+        if reach >= depth or not len(tied):
             return order
-        follows = np.zeros(size, np.int64)
-        follows[: max(0, size - reach)] = rank[reach:] + 1
-        packed = rank * (size + 1) + follows
+        suffixes = order[tied]
+        keys = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + reach, size)] + 1
+        within = np.argsort(keys)
+        order[tied], keys = suffixes[within], keys[within]
         reach *= 2
 
 
 def shared_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array, and for each entry the number of its group: suffixes with ``length`` first bytes in common.
+    """All suffixes in order, and for each the number of its group: suffixes with ``length`` first bytes in common.
 
     Intervals of ever longer strings are found from those of strings one byte shorter by stepping back through the
     Burrows-Wheeler transform.  An interval is followed only if its end parts two suffixes not parted before.
     """
     text = np.append(text.astype(np.int64) + 1, 0)  # an end that sorts before every byte
     size = len(text)
-    order = _suffix_order(text)
+    order = _suffix_order(text, length)
     place = np.empty(size, np.int64)
     place[order] = np.arange(size)
     before = text[order - 1]  # the transform
     back = np.where(order > 0, place[order - 1], -1)
     parted = np.zeros(size + 1, bool)
-    parted[[0, size]] = True
+    parted[[0, 1, size]] = True  # the end of the text comes first and is a group of its own
     lows, highs = np.array([0]), np.array([size - 1])
     owner_at = np.full(size + 2, -1, np.int64)
     for _ in range(length):
@@ -124,8 +134,34 @@ def shared_prefix_groups(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     return order[1:], np.cumsum(parted[1:size]) - 1
 
 
+def _may_share(rows: pa.Table, length: int) -> np.ndarray:
+    """Which segments can hold a window of another one; the others need no sorting.
+
+    Equal windows have their anchors at the same place.  With the bytes around the anchor cut into steps, a shared window
+    spans all but one of ``STRETCHES`` steps, so one of as many stretches around both anchors must be the same.
+    """
+    pieces = rows.column("bytes").combine_chunks()
+    (block,) = blocks(pieces.cast(pa.large_binary()).view(pa.large_string()), rows.nbytes)
+    sums = running_hash(block.data)
+    places = np.arange(len(block.data) - GRAM + 1)
+    owner = np.repeat(np.arange(len(block)), np.diff(block.offsets))[: len(places)]
+    hits = np.flatnonzero(span_hash(sums, places, places + GRAM) == rows.column("key").to_numpy().view(np.uint64)[owner])
+    anchor = hits[np.searchsorted(owner[hits], np.arange(len(block)))]
+    step = (length - GRAM) // STRETCHES
+    shared = np.zeros(len(block), bool)
+    for before in range(STRETCHES):
+        starts, ends = anchor - before * step, anchor + GRAM + (STRETCHES - 1 - before) * step
+        inside = np.flatnonzero((starts >= block.offsets[:-1]) & (ends <= block.offsets[1:]))
+        _, kind, count = np.unique(span_hash(sums, starts[inside], ends[inside]), return_inverse=True, return_counts=True)
+        shared[inside] |= count[kind] > 1
+    return shared
+
+
 def _repeated_windows(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Spans of the segments' windows that stand earlier in other segments."""
+    rows = rows.filter(pa.array(_may_share(rows, length)))
+    if not len(rows):
+        return pa.RecordBatch.from_pydict({name: pa.array([], pa.int64()) for name in ("doc_id", "start", "stop")})
     rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     pieces = [np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("bytes")]
     sizes = np.array([len(x) for x in pieces])
