@@ -8,6 +8,8 @@ import re
 
 import pytest
 
+from tickerlake import schemas
+from tickerlake.operators import indicators
 from tickerlake.plans import jobs
 from tickerlake.plans.datasets import Inputs
 
@@ -72,3 +74,17 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert all("dividends" not in s and "ingested_at" not in s for s in scans["stored_bars"])
     scans = scan_schemas(plan_of(jobs.build_sector_daily(spark, f"{data_root}/sf0.001")))
     assert all("stock_splits" not in s and "ingested_at" not in s for s in scans["stored_bars"])
+
+
+def test_company_days_compile_to_methods_that_the_jvm_compiles(spark, capsys):
+    raw = spark.createDataFrame([], schemas.RAW_SCHEMA)
+    companies = spark.createDataFrame([], "ticker string, company_name string, sector string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (indicators.company_days(raw, companies), indicators.split_adjusted_returns(raw, companies)):
+            rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
