@@ -136,3 +136,15 @@ def test_stream_takes_a_file_that_is_older_than_those_before(spark, scratch):
         )
     found = {(r.trade_date.day, r.ingested_at) for r in warehouse.raw.read().collect()}
     assert found == {(1, dt.datetime(2024, 2, 1, 8)), (2, dt.datetime(2024, 2, 2, 8))}
+
+
+def test_a_streamed_batch_adds_its_new_rows_in_few_files(spark, scratch):
+    bars = [(1, f"T{n}", "2024-01-02", 1.0, 2.0, 0.5, 1.0, 9.0, None, None) for n in range(40)]
+    spark.createDataFrame(bars, refresh_stream.LANDED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    listings = spark.createDataFrame([(b[1], b[1], "Banks") for b in bars], "ticker string, company_name string, sector string")
+    landed = (1, "main", "prices_1.csv", dt.date(2024, 1, 3), dt.datetime(2024, 1, 3))
+    files = spark.createDataFrame([landed], "file_id long, watchlist string, file_name string, run_date date, modified_at timestamp_ntz")
+    warehouse = refresh.Warehouse(spark, f"{scratch}/warehouse")
+    refresh_stream.refresh_continuously(spark, f"{scratch}/landing", files, listings, warehouse, f"{scratch}/checkpoint")
+    assert warehouse.company.read().count() == 40
+    assert len(list(pathlib.Path(warehouse.company.path).glob("load_id=stream-*/*.parquet"))) == 1
