@@ -96,18 +96,19 @@ def cleaning_audit(landed_bars: DataFrame, companies: DataFrame) -> DataFrame:
 def snapshot_coverage(landed_files: DataFrame, landed_bars: DataFrame) -> DataFrame:
     """Profile of every landed file: rows, tickers, date range, missing closes, repeated lines, lag.
 
-    Repeated lines are found by grouping on all ten columns (Spark groups NULL with NULL and NaN with
-    NaN); the first pass collapses copies map-side, the second summarises each file.
+    Repeated lines are found as a set of each file's lines, in which NULL equals NULL and NaN equals NaN.  Few lines repeat,
+    so rows move once, to their file's task, and only one file's lines are held as a set at a time.
     """
-    cols = ["file_id", "ticker", "bar_date", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
-    distinct_lines = landed_bars.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_file = distinct_lines.groupBy("file_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("ticker").alias("tickers"),
+    values = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
+    # Sets compare bits: all NaN take the same ones here, and minus zero those of zero.
+    plain = [F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c) + F.lit(0.0)).alias(c) for c in values]
+    per_file = landed_bars.repartition("file_id").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.size(F.collect_set(F.struct("ticker", "bar_date", *plain))).alias("distinct_rows"),
+        F.size(F.collect_set("ticker")).alias("tickers"),
         F.min(cf.iso_date(F.col("bar_date"))).alias("first_date"),
         F.max(cf.iso_date(F.col("bar_date"))).alias("last_date"),
-        F.sum(F.when(cf.missing(F.col("close")), F.col("copies")).otherwise(F.lit(0))).alias("null_closes"),
+        F.count_if(cf.missing(F.col("close"))).alias("null_closes"),
     )
     out = landed_files.select("file_id", "watchlist", "run_date").join(per_file, "file_id", "left")
     zero = F.lit(0).cast("bigint")
