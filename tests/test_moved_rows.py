@@ -26,7 +26,7 @@ def bar(file_id: int, close: float, ticker: str = "AAA", date: str = "2024-01-02
     return (file_id, ticker, date, 1.0, 2.0, 0.5, close, 9.0, None, None)
 
 
-@pytest.mark.parametrize("name", ["bar_revisions", "snapshot_coverage"])
+@pytest.mark.parametrize("name", ["bar_revisions", "version_history", "snapshot_coverage"])
 def test_landed_rows_move_once(spark, name):
     files, landed = landed_files(spark, 3), spark.createDataFrame([bar(1, 5.0), bar(2, 6.0), bar(2, 6.0)], BARS)
     if name == "snapshot_coverage":
