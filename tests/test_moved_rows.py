@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from compare import d
 from test_plans import plan_of
 
 from tickerlake.operators import audits, conform, revisions
@@ -26,6 +27,20 @@ def bar(file_id: int, close: float, ticker: str = "AAA", date: str = "2024-01-02
     return (file_id, ticker, date, 1.0, 2.0, 0.5, close, 9.0, None, None)
 
 
+def test_repeated_rows_keep_the_first_and_latest_versions(spark):
+    catalog = landing.file_catalog(landed_files(spark, 4), with_order=True)
+    # In order of landing the closes are 5, then 7 and 6 in one file, then 7, then 5 again.  Nobody knows file 99.
+    landed = spark.createDataFrame([bar(4, 5.0), bar(3, 7.0), bar(3, 6.0), bar(2, 7.0), bar(1, 5.0), bar(99, 1.0), bar(1, float("nan"))], BARS)
+
+    def valid(newest: bool):
+        return conform.conform_bars(revisions.without_repeats(landed, catalog, newest), catalog).where("valid")
+
+    assert sorted((r.file_id, r.close_cents) for r in valid(False).collect()) == [(3, d(6)), (3, d(7)), (4, d(5))]
+    assert sorted((r.file_id, r.close_cents) for r in valid(True).collect()) == [(1, d(5)), (2, d(7)), (3, d(6))]
+    assert [(r.file_id, r.close_cents) for r in revisions.first_versions(valid(False)).collect()] == [(4, d(5))]
+    assert [(r.file_id, r.close_cents) for r in revisions.latest_versions(valid(True)).collect()] == [(1, d(5))]
+
+
 @pytest.mark.parametrize("name", ["bar_revisions", "version_history", "snapshot_coverage"])
 def test_landed_rows_move_once(spark, name):
     files, landed = landed_files(spark, 3), spark.createDataFrame([bar(1, 5.0), bar(2, 6.0), bar(2, 6.0)], BARS)
