@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import numpy as np
 import pytest
 from compare import d
+from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import peers, restatements
@@ -101,3 +102,17 @@ def test_similar_companies_equal_all_pairs(spark, monkeypatch, part):
             nearest = sorted(true, key=true.get, reverse=True)[:k]
             assert found[f"T{t:02}"] == pytest.approx({o: true[o] for o in nearest})
     assert peers.similar_companies(returns.limit(0)).count() == 0
+
+
+def test_replay_is_spread_by_its_changes_not_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(restatements, "CHANGES_PER_TASK", 20, raising=False)
+    tickers = [f"T{n}" for n in range(40)]
+    landed = [
+        (ticker, dt.date(2024, 1, 2), (dt.datetime(2024, 2, file_id), "prices.csv", file_id), d(100 + file_id), 5)
+        for ticker in tickers
+        for file_id in (1, 2, 3)
+    ]
+    companies = spark.createDataFrame([(t, t, "Banks") for t in tickers], COMPANIES)
+    log = restatements.restatement_log(spark.createDataFrame([], schemas.RAW_SCHEMA), spark.createDataFrame(landed, VALID), companies)
+    placed = log.groupBy(F.spark_partition_id()).count().collect()
+    assert len(placed) > 2 and sum(row["count"] for row in placed) == 80
